@@ -40,8 +40,13 @@ def rank_within_group(df: DataFrame, group: list[str], order: list[Column],
     """
     keys = [F.col(g).asc_nulls_first() for g in group]
     numbered = global_row_number(df, keys + order, "_global")
-    firsts = numbered.groupBy(*group).agg(F.min("_global").alias("_first"))
-    joined = numbered.join(firsts, [numbered[g].eqNullSafe(firsts[g]) for g in group])
+    firsts = numbered.groupBy(*group).agg(F.min("_global").alias("_first")).select(
+        *[F.col(g).alias(f"_first_{g}") for g in group], "_first")
+    cond = None
+    for g in group:
+        c = F.col(g).eqNullSafe(F.col(f"_first_{g}"))
+        cond = c if cond is None else cond & c
+    joined = numbered.join(firsts, cond)
     return joined.select(
-        *[numbered[c] for c in df.columns],
+        *df.columns,
         (F.col("_global") - F.col("_first") + 1).cast("long").alias(name))
