@@ -24,13 +24,17 @@ def stg_channels(raw: DataFrame) -> DataFrame:
     return raw.select("channel_id", "channel_name", "channel_group", "platform")
 
 
-def stg_campaigns(raw: DataFrame) -> DataFrame:
-    """Staged campaigns: status trimmed of blanks and upper-cased, inclusive flight length added."""
+def stg_campaigns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged campaigns: status trimmed of blanks and upper-cased, inclusive flight length added.
+
+    `keep` names further input columns to carry along (an extract's date, say).
+    """
     return raw.select(
         "campaign_id", "campaign_name", "client_name", "channel_id", "start_date", "end_date",
         "budget_gbp",
         clean_status("status").alias("campaign_status"),
         flight_length_days("start_date", "end_date").alias("flight_length_days"),
+        *keep,
     )
 
 
