@@ -126,7 +126,7 @@ def test_client_name_variants(spark):
     # Invented advertiser names, made up for the test.
     df = spark.createDataFrame(
         [(1, "Acme Ltd"), (2, "acme ltd "), (3, "ACME LTD"), (4, "Bolt"), (5, "bolt"), (6, None),
-         (7, "Crane "), (8, "Crane"), (9, "Dove  Air"), (10, "dove air")],
+         (7, "Crane\u00a0"), (8, "Crane"), (9, "Dove  Air"), (10, "dove air")],
         "campaign_id long, client_name string")
     got = {r.normalized_name: (r.variants, r.campaigns) for r in q.client_name_variants(df).collect()}
     assert got == {"acme ltd": (3, 3), "bolt": (2, 2), "crane": (2, 2)}
