@@ -8,9 +8,8 @@ report counts the failures of every check in one Spark job.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.functions.columns import to_ts_lit
@@ -117,47 +116,58 @@ def client_name_variants(campaigns: DataFrame) -> DataFrame:
             .where(F.col("variants") >= 2))
 
 
-@dataclass(frozen=True)
-class Check:
-    """One data check of the quality report: a name and its failure count."""
+def counted_checks(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """Count the rows meeting each named failure condition in one pass over `df`.
 
-    name: str
-    failures: DataFrame  # a one-row DataFrame with a `failures` column
+    Returns one row per condition: (check_name, failures).
+    """
+    names = list(conditions)
+    agg = df.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(f"_c{i}")
+                   for i, c in enumerate(conditions.values())])
+    return _long_form(agg, names)
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("failures"))
+def distinct_outside(column: str, values: list[str]) -> Column:
+    """Aggregate: number of distinct non-NULL values of `column` outside `values`."""
+    c = F.col(column)
+    return F.count_distinct(F.when(c.isNotNull() & ~c.isin(values), c))
 
 
-def not_null_counts(df: DataFrame, table: str, columns: list[str]) -> list[Check]:
-    """All not_null checks of one table from a single conditional aggregate."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in columns])
-    return [Check(f"not_null:{table}.{c}", agg.select(F.col(c).alias("failures"))) for c in columns]
+def _long_form(agg: DataFrame, names: list[str]) -> DataFrame:
+    rows = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(f"_c{i}").cast("long").alias("failures"))
+                     for i, n in enumerate(names)])
+    return agg.select(F.inline(rows))
 
 
-def unique_check(df: DataFrame, table: str, column: str) -> Check:
-    return Check(f"unique:{table}.{column}", _count(check_unique(df, column)))
+def aggregate_checks(df: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+    """Evaluate named failure-count aggregates in one pass: (check_name, failures) rows."""
+    names = list(aggregates)
+    agg = df.agg(*[a.alias(f"_c{i}") for i, a in enumerate(aggregates.values())])
+    return _long_form(agg, names)
 
 
-def accepted_check(df: DataFrame, table: str, column: str, values: list[str]) -> Check:
-    return Check(f"accepted:{table}.{column}", _count(check_accepted_values(df, column, values)))
+def with_parent_flag(child: DataFrame, column: str, parent: DataFrame, field: str, flag: str) -> DataFrame:
+    """Add `flag`: the child's non-NULL `column` value has no parent row.
 
+    The parent's keys are de-duplicated first, so the left join never
+    multiplies child rows.
+    """
+    key = f"_{flag}_parent"
+    keys = parent.select(F.col(field).alias(key)).where(F.col(key).isNotNull()).distinct()
+    joined = child.join(keys, child[column] == keys[key], "left")
+    return joined.withColumn(flag, F.col(column).isNotNull() & F.col(key).isNull()).drop(key)
 
-def relationship_check(child: DataFrame, table: str, column: str, parent: DataFrame) -> Check:
-    return Check(f"relationships:{table}.{column}",
-                 _count(check_relationships(child, column, parent, column)))
 
+def unique_count(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Number of non-NULL values of `column` occurring more than once, as (check_name, failures)."""
+    return check_unique(df, column).agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+        F.lit(name).alias("check_name"), "failures")
 
-def rows_check(name: str, offending: DataFrame) -> Check:
-    return Check(name, _count(offending))
 
-
-def quality_report(checks: list[Check]) -> DataFrame:
-    """Failure count and pass/fail status per check, as one DataFrame (one job)."""
-    rows = [c.failures.select(F.lit(c.name).alias("check_name"), F.col("failures").cast("long"))
-            for c in checks]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("check_name", "failures",
+def quality_report(parts: list[DataFrame]) -> DataFrame:
+    """Stack (check_name, failures) parts and grade each check pass or fail."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("check_name", F.col("failures").cast("long"),
                       F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))

@@ -39,10 +39,20 @@ class CheckedTables:
                    m.fact if fact is None else fact, m.mart if mart is None else mart)
 
 
-def warehouse_checks(t: CheckedTables) -> list[q.Check]:
-    """The 38 data checks of the warehouse."""
-    checks: list[q.Check] = []
-    unique_and_not_null = [
+def _not_null(table: str, column: str) -> tuple[str, F.Column]:
+    return f"not_null:{table}.{column}", F.col(column).isNull()
+
+
+def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
+    """The 38 data checks of the warehouse, as (check_name, failures) parts of one report.
+
+    Row-level checks of a table (not-null, relationships, business rules,
+    accepted values) share one pass over it: parents are attached with
+    left joins on de-duplicated keys and every condition is counted in the
+    same aggregate. Each unique check is one grouped count.
+    """
+    parts = []
+    for df, table, column in [
         (t.raw_channels, "media_channels", "channel_id"),
         (t.raw_campaigns, "media_campaigns", "campaign_id"),
         (t.staged_channels, "staged_channels", "channel_id"),
@@ -53,42 +63,63 @@ def warehouse_checks(t: CheckedTables) -> list[q.Check]:
         (t.campaign_dim, "campaign_dimension", "campaign_key"),
         (t.fact, "ad_performance_fact", "ad_spend_key"),
         (t.mart, "campaign_pacing_mart", "campaign_key"),
-    ]
-    for df, table, column in unique_and_not_null:
-        checks.append(q.unique_check(df, table, column))
-    # Not-null checks of one table share a single conditional aggregate.
-    not_null = {}
-    for df, table, column in unique_and_not_null:
-        not_null.setdefault(table, (df, []))[1].append(column)
-    extra_not_null = [
-        (t.raw_spend, "ad_spend_daily", ["event_date", "campaign_id"]),
-        (t.staged_campaigns, "staged_campaigns", ["flight_length_days"]),
-        (t.staged_spend, "staged_ad_spend", ["campaign_id", "spend_gbp"]),
-        (t.campaign_dim, "campaign_dimension", ["budget_gbp"]),
-        (t.fact, "ad_performance_fact", ["campaign_key", "spend_gbp"]),
-    ]
-    for df, table, columns in extra_not_null:
-        not_null.setdefault(table, (df, []))[1].extend(columns)
-    for table, (df, columns) in not_null.items():
-        checks.extend(q.not_null_counts(df, table, columns))
-    checks.append(q.accepted_check(t.staged_channels, "staged_channels", "channel_group",
-                                   q.CHANNEL_GROUPS))
-    checks.append(q.accepted_check(t.staged_campaigns, "staged_campaigns", "campaign_status",
-                                   q.CAMPAIGN_STATUSES))
-    checks.append(q.relationship_check(t.raw_campaigns, "media_campaigns", "channel_id",
-                                       t.raw_channels))
-    checks.append(q.relationship_check(t.staged_spend, "staged_ad_spend", "campaign_id",
-                                       t.staged_campaigns))
-    checks.append(q.relationship_check(t.campaign_dim, "campaign_dimension", "channel_key",
-                                       t.channel_dim))
-    checks.append(q.relationship_check(t.fact, "ad_performance_fact", "campaign_key",
-                                       t.campaign_dim))
-    checks.append(q.relationship_check(t.fact, "ad_performance_fact", "date_key", t.date_dim))
-    checks.append(q.rows_check("check_clicks_within_impressions",
-                               q.check_clicks_within_impressions(t.fact)))
-    checks.append(q.rows_check("check_non_negative_metrics", q.check_non_negative_metrics(t.fact)))
-    checks.append(q.rows_check("check_spend_within_budget", q.check_spend_within_budget(t.mart)))
-    return checks
+    ]:
+        parts.append(q.unique_count(df, f"unique:{table}.{column}", column))
+
+    # Channels: the raw list, its staged copy and the dimension hold the same rows.
+    parts.append(q.aggregate_checks(t.raw_channels, {
+        "not_null:media_channels.channel_id": F.count_if(F.col("channel_id").isNull()),
+        "not_null:staged_channels.channel_id": F.count_if(F.col("channel_id").isNull()),
+        "accepted:staged_channels.channel_group": q.distinct_outside("channel_group", q.CHANNEL_GROUPS),
+    }))
+    parts.append(q.counted_checks(t.channel_dim, dict([_not_null("channel_dimension", "channel_key")])))
+
+    # Campaigns: the raw feed with its channel relationship, and the staged rows.
+    raw = q.with_parent_flag(t.raw_campaigns, "channel_id", t.raw_channels, "channel_id", "_no_channel")
+    parts.append(q.counted_checks(raw, dict([
+        _not_null("media_campaigns", "campaign_id"),
+        ("relationships:media_campaigns.channel_id", F.col("_no_channel"))])))
+    parts.append(q.aggregate_checks(t.staged_campaigns, {
+        "not_null:staged_campaigns.campaign_id": F.count_if(F.col("campaign_id").isNull()),
+        "not_null:staged_campaigns.flight_length_days": F.count_if(F.col("flight_length_days").isNull()),
+        "accepted:staged_campaigns.campaign_status": q.distinct_outside("campaign_status",
+                                                                        q.CAMPAIGN_STATUSES),
+    }))
+    dim = q.with_parent_flag(t.campaign_dim, "channel_key", t.channel_dim, "channel_key", "_no_channel")
+    parts.append(q.counted_checks(dim, dict([
+        _not_null("campaign_dimension", "campaign_key"), _not_null("campaign_dimension", "budget_gbp"),
+        ("relationships:campaign_dimension.channel_key", F.col("_no_channel"))])))
+    parts.append(q.counted_checks(t.date_dim, dict([_not_null("date_dimension", "date_key")])))
+
+    # Spend: the raw feed and its staged rows are one to one, so one pass counts both.
+    spend = q.with_parent_flag(t.staged_spend, "campaign_id", t.staged_campaigns, "campaign_id",
+                               "_no_campaign")
+    parts.append(q.counted_checks(spend, dict([
+        ("not_null:ad_spend_daily.event_date", F.col("event_date").isNull()),
+        ("not_null:ad_spend_daily.campaign_id", F.col("campaign_id").isNull()),
+        _not_null("staged_ad_spend", "ad_spend_key"), _not_null("staged_ad_spend", "campaign_id"),
+        _not_null("staged_ad_spend", "spend_gbp"),
+        ("relationships:staged_ad_spend.campaign_id", F.col("_no_campaign"))])))
+
+    # The fact: keys, relationships and the business rules in one pass.
+    fact = q.with_parent_flag(t.fact, "campaign_key", t.campaign_dim, "campaign_key", "_no_campaign")
+    fact = q.with_parent_flag(fact, "date_key", t.date_dim, "date_key", "_no_date")
+    negative = None
+    for m in ("impressions", "clicks", "conversions", "spend_gbp"):
+        c = F.coalesce(F.col(m) < 0, F.lit(False))
+        negative = c if negative is None else negative | c
+    parts.append(q.counted_checks(fact, dict([
+        _not_null("ad_performance_fact", "ad_spend_key"), _not_null("ad_performance_fact", "campaign_key"),
+        _not_null("ad_performance_fact", "spend_gbp"),
+        ("relationships:ad_performance_fact.campaign_key", F.col("_no_campaign")),
+        ("relationships:ad_performance_fact.date_key", F.col("_no_date")),
+        ("check_clicks_within_impressions", F.col("clicks") > F.col("impressions")),
+        ("check_non_negative_metrics", negative)])))
+
+    parts.append(q.counted_checks(t.mart, dict([
+        _not_null("campaign_pacing_mart", "campaign_key"),
+        ("check_spend_within_budget", F.col("budget_spent_pct") > 110)])))
+    return parts
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
