@@ -81,6 +81,19 @@ def load_csv_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             .csv(path))
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than cores over every core.
+
+    A large feed arrives as many files and row groups, so it already has more
+    splits than cores and is returned unchanged; a feed packed into one or two
+    row groups would otherwise be parsed and hashed by one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 class Feeds:
     """The raw feeds of one landing area, read lazily."""
 
@@ -105,7 +118,7 @@ class Feeds:
 
     @property
     def spend(self) -> DataFrame:
-        return self.table("ad_spend_daily")
+        return spread_over_cores(self.table("ad_spend_daily"))
 
     @property
     def file_lines(self) -> DataFrame:
