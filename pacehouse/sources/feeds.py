@@ -86,11 +86,13 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
 
     A large feed arrives as many files and row groups, so it already has more
     splits than cores and is returned unchanged; a feed packed into one or two
-    row groups would otherwise be parsed and hashed by one task.
+    row groups would otherwise be parsed and hashed by one task. Rows are
+    hash-partitioned on all their columns, which needs no sort and places each
+    row deterministically if a task is re-run.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, *df.columns)
     return df
 
 
