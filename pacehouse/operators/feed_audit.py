@@ -68,3 +68,55 @@ def landing_volume_by_day(raw_spend: DataFrame, late_after_days: int = 3) -> Dat
         F.min("event_date").alias("min_event_date"),
         F.max("event_date").alias("max_event_date"),
         F.count_if(late).alias("late_rows"))
+
+
+def restatement_impact(fact: DataFrame) -> DataFrame:
+    """Per campaign and month: spend as first delivered against spend as last delivered.
+
+    For each campaign-day (spend key) the first delivery is the set of rows with
+    its earliest loaded_at and the last delivery the rows with its latest; exact
+    repeats are counted once. Totals are per campaign and month of event date.
+    """
+    rows = (fact.where(F.col("event_date").isNotNull() & F.col("loaded_at").isNotNull())
+            .select("ad_spend_key", "campaign_key", "event_date", "impressions", "clicks", "conversions",
+                    "spend_gbp", "loaded_at").distinct())
+    bounds = rows.groupBy("ad_spend_key").agg(F.min("loaded_at").alias("_first"),
+                                              F.max("loaded_at").alias("_last"))
+    j = rows.join(bounds, "ad_spend_key")
+    per_key = j.groupBy("ad_spend_key", "campaign_key", "event_date").agg(
+        F.sum(F.when(F.col("loaded_at") == F.col("_first"), F.col("spend_gbp"))).alias("_first_spend"),
+        F.sum(F.when(F.col("loaded_at") == F.col("_last"), F.col("spend_gbp"))).alias("_last_spend"))
+    changed = ~F.col("_first_spend").eqNullSafe(F.col("_last_spend"))
+    return (per_key.groupBy("campaign_key", F.trunc("event_date", "month").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("campaign_days"),
+                 F.count_if(changed).alias("restated_days"),
+                 F.sum("_first_spend").cast("decimal(18,2)").alias("first_spend_gbp"),
+                 F.sum("_last_spend").cast("decimal(18,2)").alias("last_spend_gbp"))
+            .withColumn("change_gbp", (F.col("last_spend_gbp") - F.col("first_spend_gbp"))
+                        .cast("decimal(18,2)")))
+
+
+def extract_budget_drift(extracts: DataFrame) -> DataFrame:
+    """Per campaign across the monthly booking extracts: first and last budget and changes.
+
+    Repeated extract rows count once; a change is a pair of consecutive extracts
+    of the campaign whose budgets differ (NULL and a value differ). Each
+    campaign has one row per monthly extract, so its window stays small.
+    """
+    rows = extracts.where(F.col("campaign_id").isNotNull()).select(
+        "campaign_id", "extract_date", "budget_gbp").distinct()
+    w = Window.partitionBy("campaign_id").orderBy("extract_date")
+    seq = rows.select("campaign_id", "extract_date", "budget_gbp",
+                      F.lag("budget_gbp").over(w).alias("_prev"),
+                      F.lag("extract_date").over(w).alias("_prev_date"),
+                      F.row_number().over(w).alias("_n"),
+                      F.row_number().over(Window.partitionBy("campaign_id").orderBy(F.desc("extract_date")))
+                      .alias("_m"))
+    return seq.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("extracts"),
+        F.min("extract_date").alias("first_extract_date"),
+        F.max("extract_date").alias("last_extract_date"),
+        F.max(F.when(F.col("_n") == 1, F.col("budget_gbp"))).alias("first_budget_gbp"),
+        F.max(F.when(F.col("_m") == 1, F.col("budget_gbp"))).alias("last_budget_gbp"),
+        F.count_if(F.col("_prev_date").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("budget_gbp")))
+        .alias("budget_changes"))

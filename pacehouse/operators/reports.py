@@ -271,3 +271,46 @@ def smoothed_campaign_ctr(mart: DataFrame, campaign_dim: DataFrame) -> DataFrame
         .otherwise(F.col("raw_ctr"))
     return j.select("campaign_key", "channel_key", "impressions", "clicks", "raw_ctr",
                     smoothed.alias("smoothed_ctr"))
+
+
+def channel_weekly_pacing(fact: DataFrame, staged_campaigns: DataFrame) -> DataFrame:
+    """Per booked channel and week (Monday start): spend against the pro-rata budget in flight.
+
+    A campaign's budget is spread evenly over its flight days, so a week holds
+    budget * (flight days in the week) / (flight length). Campaigns with a
+    reversed flight, no dates or no positive budget contribute no budget. Spend
+    and budget are combined with a union and one grouped aggregate.
+    """
+    week = F.date_trunc("week", F.col("event_date")).cast("date")
+    spend = (fact.where(F.col("event_date").isNotNull())
+             .groupBy("channel_key", week.alias("week_start"))
+             .agg(F.sum("spend_gbp").alias("spend_gbp"),
+                  F.count_distinct("campaign_key").alias("delivering_campaigns"))
+             .select("channel_key", "week_start", "spend_gbp", "delivering_campaigns",
+                     F.lit(None).cast("double").alias("budget"), F.lit(0).cast("long").alias("in_flight")))
+    flights = staged_campaigns.where(
+        F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+        & (F.col("start_date") <= F.col("end_date")) & (F.col("budget_gbp") > 0))
+    # One row per campaign and week of its flight: bounded by the flight's length.
+    weeks = flights.select(
+        F.col("channel_id").alias("channel_key"), "start_date", "end_date", "budget_gbp",
+        "flight_length_days",
+        F.explode(F.sequence(F.date_trunc("week", "start_date").cast("date"),
+                             F.date_trunc("week", "end_date").cast("date"),
+                             F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    overlap = (F.datediff(F.least(F.col("end_date"), F.date_add("week_start", 6)),
+                          F.greatest(F.col("start_date"), F.col("week_start"))) + 1)
+    budget = weeks.select(
+        "channel_key", "week_start", F.lit(None).cast("decimal(18,2)").alias("spend_gbp"),
+        F.lit(0).cast("long").alias("delivering_campaigns"),
+        (F.col("budget_gbp") * overlap / F.col("flight_length_days")).cast("double").alias("budget"),
+        F.lit(1).cast("long").alias("in_flight"))
+    both = spend.unionByName(budget).groupBy("channel_key", "week_start").agg(
+        F.sum("in_flight").alias("campaigns_in_flight"),
+        F.sum("delivering_campaigns").alias("delivering_campaigns"),
+        F.sum("budget").alias("pro_rata_budget_gbp"),
+        F.sum("spend_gbp").cast("decimal(18,2)").alias("spend_gbp"))
+    pacing = F.when(F.col("pro_rata_budget_gbp") > 0,
+                    F.col("spend_gbp").cast("double") * 100 / F.col("pro_rata_budget_gbp"))
+    return both.select("channel_key", "week_start", "campaigns_in_flight", "delivering_campaigns",
+                       "pro_rata_budget_gbp", "spend_gbp", pacing.alias("pacing_pct"))

@@ -293,3 +293,74 @@ SELECT CAST(loaded_at AS DATE) AS landing_date, count(*) AS row_count, count(DIS
        count(*) FILTER (WHERE event_date IS NOT NULL
                         AND date_diff('day', event_date, CAST(loaded_at AS DATE)) > 3) AS late_rows
 FROM ad_spend_daily WHERE loaded_at IS NOT NULL GROUP BY 1"""
+
+
+def restatement_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign and month, spend as first delivered against spend as last delivered."""
+    return feed_audit.restatement_impact(Models(spark, base_dir).fact)
+
+
+RESTATEMENT_IMPACT_SQL = with_models("""
+SELECT campaign_key, CAST(date_trunc('month', event_date) AS DATE) AS month_start, count(*) AS campaign_days,
+       count(*) FILTER (WHERE first_spend IS DISTINCT FROM last_spend) AS restated_days,
+       CAST(sum(first_spend) AS DECIMAL(18,2)) AS first_spend_gbp,
+       CAST(sum(last_spend) AS DECIMAL(18,2)) AS last_spend_gbp,
+       CAST(CAST(sum(last_spend) AS DECIMAL(18,2)) - CAST(sum(first_spend) AS DECIMAL(18,2)) AS DECIMAL(18,2))
+           AS change_gbp
+FROM (SELECT ad_spend_key, campaign_key, event_date,
+             sum(spend_gbp) FILTER (WHERE loaded_at = f) AS first_spend,
+             sum(spend_gbp) FILTER (WHERE loaded_at = l) AS last_spend
+      FROM (SELECT *, min(loaded_at) OVER (PARTITION BY ad_spend_key) AS f,
+                   max(loaded_at) OVER (PARTITION BY ad_spend_key) AS l
+            FROM (SELECT DISTINCT ad_spend_key, campaign_key, event_date, impressions, clicks, conversions,
+                                  spend_gbp, loaded_at
+                  FROM fct WHERE event_date IS NOT NULL AND loaded_at IS NOT NULL))
+      GROUP BY 1, 2, 3)
+GROUP BY 1, 2""")
+
+
+def extract_budget_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign across the monthly extracts: first and last booked budget and budget changes."""
+    return feed_audit.extract_budget_drift(Models(spark, base_dir).feeds.extracts)
+
+
+EXTRACT_BUDGET_DRIFT_SQL = """
+SELECT campaign_id, count(*) AS extracts, min(extract_date) AS first_extract_date,
+       max(extract_date) AS last_extract_date, arg_min_null(budget_gbp, extract_date) AS first_budget_gbp,
+       arg_max_null(budget_gbp, extract_date) AS last_budget_gbp,
+       count(*) FILTER (WHERE prev_date IS NOT NULL AND prev IS DISTINCT FROM budget_gbp) AS budget_changes
+FROM (SELECT campaign_id, extract_date, budget_gbp,
+             lag(budget_gbp) OVER w AS prev, lag(extract_date) OVER w AS prev_date
+      FROM (SELECT DISTINCT campaign_id, extract_date, budget_gbp FROM booking_extracts
+            WHERE campaign_id IS NOT NULL)
+      WINDOW w AS (PARTITION BY campaign_id ORDER BY extract_date))
+GROUP BY campaign_id"""
+
+
+def channel_weekly_pacing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per booked channel and week, spend against the pro-rata budget of campaigns in flight."""
+    m = Models(spark, base_dir)
+    return reports.channel_weekly_pacing(m.fact, m.staged_campaigns)
+
+
+CHANNEL_WEEKLY_PACING_SQL = with_models("""
+SELECT channel_key, week_start, CAST(sum(in_flight) AS BIGINT) AS campaigns_in_flight,
+       CAST(sum(delivering) AS BIGINT) AS delivering_campaigns, sum(budget) AS pro_rata_budget_gbp,
+       CAST(sum(spend) AS DECIMAL(18,2)) AS spend_gbp,
+       CASE WHEN sum(budget) > 0 THEN CAST(sum(spend) AS DOUBLE) * 100 / sum(budget) END AS pacing_pct
+FROM (
+    SELECT channel_key, CAST(date_trunc('week', event_date) AS DATE) AS week_start, sum(spend_gbp) AS spend,
+           count(DISTINCT campaign_key) AS delivering, CAST(NULL AS DOUBLE) AS budget, 0 AS in_flight
+    FROM fct WHERE event_date IS NOT NULL GROUP BY 1, 2
+    UNION ALL
+    SELECT channel_id, CAST(w AS DATE), NULL, 0,
+           CAST(budget_gbp * (date_diff('day', greatest(start_date, CAST(w AS DATE)),
+                                        least(end_date, CAST(w AS DATE) + 6)) + 1) AS DOUBLE)
+               / flight_length_days,
+           1
+    FROM (SELECT *, unnest(generate_series(CAST(date_trunc('week', start_date) AS DATE),
+                                           CAST(date_trunc('week', end_date) AS DATE), INTERVAL 7 DAY)) AS w
+          FROM stg_campaigns
+          WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date AND budget_gbp > 0)
+)
+GROUP BY 1, 2""")
