@@ -120,20 +120,31 @@ def change_log(history: DataFrame) -> DataFrame:
 def in_effect_on_delivery_day(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Attach to each dated fact row the budget and status in effect on its delivery day.
 
-    The interval lookup runs on distinct (campaign, day) pairs joined to that
-    campaign's few versions; the answer is joined back to the fact on
-    (campaign, day), so a campaign with many rows per day adds no extra work
-    and no row is multiplied.
+    An as-of lookup without a range join: distinct (campaign, day) pairs and the
+    campaign's versions are put in one time order per campaign, and each day
+    carries forward the latest version that started at or before it; the version
+    is in effect unless it closed by then. A campaign contributes at most one row
+    per delivery day plus one per version, so its window stays small, and the
+    answer is joined back to the fact on (campaign, day) without multiplying rows.
     """
     dated = fact.where(F.col("event_date").isNotNull())
-    days = dated.select("campaign_key", "event_date").distinct()
-    versions = history.select(F.col("campaign_id").alias("campaign_key"), "valid_from", "valid_to",
-                              "budget_gbp", "campaign_status")
-    start = F.col("event_date").cast("timestamp_ntz")
-    lookup = days.join(versions, "campaign_key").where(
-        (F.col("valid_from") <= start) & (F.col("valid_to").isNull() | (F.col("valid_to") > start))
-    ).select("campaign_key", "event_date", F.col("budget_gbp").alias("budget_gbp_in_effect"),
-             F.col("campaign_status").alias("campaign_status_in_effect"))
+    days = dated.select("campaign_key", "event_date").distinct().select(
+        "campaign_key", "event_date", F.col("event_date").cast("timestamp_ntz").alias("_t"),
+        F.lit(1).alias("_kind"), F.lit(None).cast(
+            "struct<valid_to:timestamp_ntz,budget_gbp:bigint,campaign_status:string>").alias("_version"))
+    versions = history.select(
+        F.col("campaign_id").alias("campaign_key"), F.lit(None).cast("date").alias("event_date"),
+        F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
+        F.struct("valid_to", "budget_gbp", "campaign_status").alias("_version"))
+    w = (Window.partitionBy("campaign_key").orderBy("_t", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = days.unionByName(versions).select(
+        "campaign_key", "event_date", "_t", "_kind", F.last("_version", ignorenulls=True).over(w).alias("_v"))
+    in_effect = F.col("_v").isNotNull() & (F.col("_v.valid_to").isNull() | (F.col("_v.valid_to") > F.col("_t")))
+    lookup = carried.where(F.col("_kind") == 1).select(
+        "campaign_key", "event_date",
+        F.when(in_effect, F.col("_v.budget_gbp")).alias("budget_gbp_in_effect"),
+        F.when(in_effect, F.col("_v.campaign_status")).alias("campaign_status_in_effect"))
     return dated.join(lookup, ["campaign_key", "event_date"], "left").select(
         "ad_spend_key", "campaign_key", "event_date", "spend_gbp", "budget_gbp_in_effect",
         "campaign_status_in_effect")
