@@ -42,9 +42,12 @@ def surrogate_key(*cols: str | Column) -> Column:
     return F.md5(F.concat(*parts))
 
 
-def pence_to_pounds(c: str | Column) -> Column:
-    """Whole pence as exact pounds and pence, decimal(18,2)."""
-    return (col(c).cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
+def pence_to_pounds(c: str | Column, decimal_places: int = 2) -> Column:
+    """Whole pence as exact pounds, decimal(18, decimal_places); rounded halves up when fewer than 2."""
+    pounds = col(c).cast("decimal(20,0)") / F.lit(100)
+    if decimal_places < 2:
+        pounds = F.round(pounds, decimal_places)
+    return pounds.cast(f"decimal(18,{decimal_places})")
 
 
 def pounds_to_pence(c: str | Column) -> Column:
@@ -83,6 +86,19 @@ def is_weekend(c: str | Column) -> Column:
     return F.weekday(col(c)) >= 5
 
 
+def calendar_parts(c: str | Column) -> dict[str, Column]:
+    """Calendar year, month, quarter and ISO week of a date, as longs."""
+    d = col(c)
+    return {"calendar_year": F.year(d).cast("long"), "calendar_month": F.month(d).cast("long"),
+            "calendar_quarter": F.quarter(d).cast("long"), "iso_week": F.weekofyear(d).cast("long")}
+
+
+def calendar_names(c: str | Column) -> dict[str, Column]:
+    """Full English month and day names of a date."""
+    d = col(c)
+    return {"month_name": F.date_format(d, "MMMM"), "day_name": F.date_format(d, "EEEE")}
+
+
 def month_start(c: str | Column) -> Column:
     return F.trunc(col(c), "month")
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.functions.columns import date_key, is_weekend
+from pacehouse.functions.columns import calendar_names, calendar_parts, date_key, is_weekend
 
 CALENDAR_START = dt.date(2026, 1, 1)
 CALENDAR_END = dt.date(2027, 1, 1)
@@ -69,14 +69,15 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
              end: dt.date = CALENDAR_END) -> DataFrame:
     """Calendar dimension over [start, end), by default the year 2026."""
     d = F.col("date_day")
+    parts, names = calendar_parts(d), calendar_names(d)
     return date_spine(spark, start, end).select(
         date_key(d).alias("date_key"),
         d,
-        F.year(d).cast("long").alias("calendar_year"),
-        F.month(d).cast("long").alias("calendar_month"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.quarter(d).cast("long").alias("calendar_quarter"),
-        F.weekofyear(d).cast("long").alias("iso_week"),
-        F.date_format(d, "EEEE").alias("day_name"),
+        parts["calendar_year"].alias("calendar_year"),
+        parts["calendar_month"].alias("calendar_month"),
+        names["month_name"].alias("month_name"),
+        parts["calendar_quarter"].alias("calendar_quarter"),
+        parts["iso_week"].alias("iso_week"),
+        names["day_name"].alias("day_name"),
         is_weekend(d).alias("is_weekend"),
     )

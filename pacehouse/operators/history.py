@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacehouse.functions.columns import surrogate_key
+from pacehouse.functions.columns import surrogate_key, to_ts_lit
 from pacehouse.operators.staging import stg_campaigns
 
 TRACKED = ["budget_gbp", "campaign_status", "end_date"]
@@ -97,6 +97,11 @@ def apply_snapshot_runs(history: DataFrame, obs: DataFrame) -> DataFrame:
     return closed.unionByName(reopened).unionByName(new_versions)
 
 
+def snapshot_scd2(history: DataFrame, current: DataFrame, as_of: str) -> DataFrame:
+    """One snapshot run: the history after comparing the current raw bookings at `as_of`."""
+    return apply_snapshot_runs(history, observations(current, to_ts_lit(as_of)))
+
+
 def state_as_of(history: DataFrame, instant: F.Column) -> DataFrame:
     """Each campaign's version in effect at an instant."""
     return history.where((F.col("valid_from") <= instant)

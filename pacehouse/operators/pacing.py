@@ -14,6 +14,7 @@ from pacehouse.functions.columns import (
     pounds_to_pence,
     to_date_lit,
 )
+from pacehouse.functions import metrics
 from pacehouse.operators.ordering import global_row_number
 
 MART_COLUMNS = ["campaign_key", "campaign_name", "client_name", "channel_name", "campaign_status",
@@ -49,12 +50,11 @@ def campaign_totals(fact: DataFrame) -> DataFrame:
 def cost_metrics(spend_gbp: str = "spend_gbp", impressions: str = "impressions",
                  clicks: str = "clicks", conversions: str = "conversions") -> dict:
     """CPM, CPC, CPA and CTR as exact rounded ratios of totals."""
-    pence = pounds_to_pence(F.col(spend_gbp))
     return {
-        "cpm_gbp": money_ratio(pence, F.col(impressions), 1000, 2),
-        "cpc_gbp": money_ratio(pence, F.col(clicks), 1, 2),
-        "cpa_gbp": money_ratio(pence, F.col(conversions), 1, 2),
-        "ctr_pct": exact_round(F.col(clicks) * F.lit(100), F.col(impressions), 3),
+        "cpm_gbp": metrics.cpm_gbp(spend_gbp, impressions),
+        "cpc_gbp": metrics.cpc_gbp(spend_gbp, clicks),
+        "cpa_gbp": metrics.cpa_gbp(spend_gbp, conversions),
+        "ctr_pct": metrics.ctr_pct(clicks, impressions),
     }
 
 
@@ -69,26 +69,23 @@ def campaign_pacing_mart(fact: DataFrame, campaign_dim: DataFrame) -> DataFrame:
                             "campaign_status", "budget_gbp", "start_date", "end_date",
                             "flight_length_days")
     joined = d.join(totals, "campaign_key", "inner")
-    pence = pounds_to_pence(F.col("spend_gbp"))
-    metrics = cost_metrics()
+    cost = cost_metrics()
     return joined.select(
         "campaign_key", "campaign_name", "client_name", "channel_name", "campaign_status",
         "budget_gbp", "start_date", "end_date", "active_days", "impressions", "clicks",
         "conversions", "spend_gbp",
-        exact_round(pence, F.col("budget_gbp"), 1).alias("budget_spent_pct"),
-        exact_round(F.col("active_days") * F.lit(100), F.col("flight_length_days"), 1)
-        .alias("flight_elapsed_pct"),
-        metrics["cpm_gbp"].alias("cpm_gbp"),
-        metrics["cpc_gbp"].alias("cpc_gbp"),
-        metrics["cpa_gbp"].alias("cpa_gbp"),
-        metrics["ctr_pct"].alias("ctr_pct"),
+        metrics.budget_spent_pct().alias("budget_spent_pct"),
+        metrics.flight_elapsed_pct().alias("flight_elapsed_pct"),
+        cost["cpm_gbp"].alias("cpm_gbp"),
+        cost["cpc_gbp"].alias("cpc_gbp"),
+        cost["cpa_gbp"].alias("cpa_gbp"),
+        cost["ctr_pct"].alias("ctr_pct"),
     )
 
 
 def pacing_gap(mart: DataFrame) -> DataFrame:
     """Budget spent minus flight elapsed, in percentage points; positive means ahead."""
-    gap = F.round(F.col("budget_spent_pct").cast("decimal(12,1)")
-                  - F.col("flight_elapsed_pct").cast("decimal(12,1)"), 1).cast("double")
+    gap = metrics.pacing_gap_pct()
     return mart.select("campaign_key", "campaign_name", "budget_spent_pct", "flight_elapsed_pct",
                        gap.alias("pacing_gap_pct"))
 
@@ -114,6 +111,20 @@ def top_campaigns_last_month(fact: DataFrame, campaign_dim: DataFrame, as_of: dt
     filter reaches the scan), and the top-k is taken by Spark's bounded
     TakeOrderedAndProject rather than a full sort.
     """
+    return top_campaigns(fact, campaign_dim, as_of, "cpa_gbp", k)
+
+
+# How each ranking metric orders campaigns: True when a lower value is better.
+LOWER_IS_BETTER = {"cpa_gbp": True, "cpc_gbp": True, "cpm_gbp": True, "ctr_pct": False}
+
+
+def top_campaigns(fact: DataFrame, campaign_dim: DataFrame, as_of: dt.date | str,
+                  metric: str = "cpa_gbp", k: int = 5) -> DataFrame:
+    """The k best campaigns by a cost or rate metric over the calendar month before `as_of`.
+
+    Costs rank lowest first and CTR highest first; campaigns whose metric is
+    NULL are left out, and ties go to the lower campaign key.
+    """
     as_of_col = to_date_lit(as_of)
     month_end = F.date_sub(F.trunc(as_of_col, "month"), 1)
     month_begin = F.trunc(month_end, "month")
@@ -121,16 +132,17 @@ def top_campaigns_last_month(fact: DataFrame, campaign_dim: DataFrame, as_of: dt
     per_campaign = rows.groupBy("campaign_key").agg(
         F.sum("spend_gbp").cast(MONEY).alias("spend_gbp"),
         F.sum("conversions").alias("conversions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"),
     )
     named = per_campaign.join(campaign_dim.select("campaign_key", "campaign_name"), "campaign_key")
-    scored = named.withColumn(
-        "cpa_gbp", money_ratio(pounds_to_pence(F.col("spend_gbp")), F.col("conversions"), 1, 2))
-    best = (scored.where(F.col("cpa_gbp").isNotNull())
-            .orderBy(F.asc("cpa_gbp"), F.asc("campaign_key")).limit(k))
+    scored = named.withColumn(metric, cost_metrics()[metric])
+    value = F.col(metric).asc() if LOWER_IS_BETTER[metric] else F.col(metric).desc()
+    order = [value, F.asc("campaign_key")]
+    best = scored.where(F.col(metric).isNotNull()).orderBy(*order).limit(k)
     return best.select(
-        F.row_number().over(Window.orderBy(F.asc("cpa_gbp"), F.asc("campaign_key")))
-        .cast("long").alias("rank"),
-        "campaign_key", "campaign_name", "spend_gbp", "conversions", "cpa_gbp",
+        F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
+        "campaign_key", "campaign_name", "spend_gbp", "conversions", metric,
     )
 
 

@@ -164,10 +164,24 @@ def unique_count(df: DataFrame, name: str, column: str) -> DataFrame:
         F.lit(name).alias("check_name"), "failures")
 
 
-def quality_report(parts: list[DataFrame]) -> DataFrame:
-    """Stack (check_name, failures) parts and grade each check pass or fail."""
+# The table each business-rule check reads, for reports limited to one table.
+SINGULAR_CHECK_TABLES = {
+    "check_clicks_within_impressions": "ad_performance_fact",
+    "check_non_negative_metrics": "ad_performance_fact",
+    "check_spend_within_budget": "campaign_pacing_mart",
+}
+
+
+def quality_report(parts: list[DataFrame], only: str | None = None) -> DataFrame:
+    """Stack (check_name, failures) parts and grade each check pass or fail.
+
+    With `only`, keep the checks of that one table.
+    """
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if only is not None:
+        singular = [name for name, table in SINGULAR_CHECK_TABLES.items() if table == only]
+        out = out.where(F.col("check_name").contains(f":{only}.") | F.col("check_name").isin(singular))
     return out.select("check_name", F.col("failures").cast("long"),
                       F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))

@@ -130,3 +130,24 @@ def test_client_name_variants(spark):
         "campaign_id long, client_name string")
     got = {r.normalized_name: (r.variants, r.campaigns) for r in q.client_name_variants(df).collect()}
     assert got == {"acme ltd": (3, 3), "bolt": (2, 2), "crane": (2, 2)}
+
+
+def test_quality_report_for_one_table(spark, feeds, models):
+    channels, campaigns, spend = feeds
+    tables = CheckedTables(channels, campaigns, spend, models["sch"], models["sca"], models["ssp"],
+                           models["ddim"], models["chdim"], models["cdim"], models["fact"], models["mart"])
+    names = {r.check_name for r in q.quality_report(warehouse_checks(tables), only="ad_performance_fact")
+             .collect()}
+    assert names == {"unique:ad_performance_fact.ad_spend_key", "not_null:ad_performance_fact.ad_spend_key",
+                     "not_null:ad_performance_fact.campaign_key", "not_null:ad_performance_fact.spend_gbp",
+                     "relationships:ad_performance_fact.campaign_key",
+                     "relationships:ad_performance_fact.date_key",
+                     "check_clicks_within_impressions", "check_non_negative_metrics"}
+
+
+def test_top_campaigns_by_other_metrics(spark, models):
+    from pacehouse.operators.pacing import top_campaigns
+    by_ctr = top_campaigns(models["fact"], models["cdim"], "2026-04-01", "ctr_pct", 2).collect()
+    assert [r.campaign_key for r in by_ctr] == [1, 3]
+    by_cpa = top_campaigns(models["fact"], models["cdim"], "2026-04-01", "cpa_gbp", 5).collect()
+    assert [r.campaign_key for r in by_cpa] == [3, 1]

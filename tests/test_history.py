@@ -102,3 +102,11 @@ def test_state_as_of_and_change_log(spark, runs):
     assert (log[1].old_budget_gbp, log[1].new_budget_gbp) == (1000, 2000)
     assert (log[2].old_status, log[2].new_status) == ("ACTIVE", "PAUSED")
     assert log[4].new_budget_gbp is None
+
+
+def test_single_run_helper_matches_the_store(spark, runs):
+    frames, times = runs
+    empty = spark.createDataFrame([], h.HISTORY_SCHEMA)
+    once = h.snapshot_scd2(empty, frames[0], times[0])
+    twice = h.snapshot_scd2(once, frames[1], times[1])
+    assert twice.count() == 14 and twice.where(F.col("valid_to").isNull()).count() == 10
