@@ -9,18 +9,15 @@ batch changes nothing.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from pacehouse.functions.columns import MONEY, pence_to_pounds
 from pacehouse.operators.fact import FACT_COLUMNS, FACT_SCHEMA, fct_ad_performance
 from pacehouse.operators.staging import stg_ad_spend, stg_campaigns
-from pacehouse.sources.feeds import FILE_LINES_SCHEMA, SPEND_COLUMNS, SPEND_SCHEMA
+from pacehouse.sources import storage
+from pacehouse.sources.feeds import FILE_LINES_SCHEMA, SPEND_COLUMNS, SPEND_SCHEMA, publish_table
 from pacehouse.sources.spend_csv import SpendFileLoader
 from pacehouse.sources.tables import merge_partitions, read_or_empty
 
@@ -164,53 +161,93 @@ def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
 
 # -- pacing alerts ----------------------------------------------------------
 
-_ALERT_STATE = "total_pence long, crossed int"
-_ALERT_OUT = "campaign_id long, threshold_pct int, crossed_at timestamp_ntz, cumulative_pence long"
-
-
-def _alert_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one campaign's running spend; emit each threshold the first time it is crossed."""
-    campaign_id = key[0]
-    total, crossed = state.get if state.exists else (0, 0)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    budget_pence = int(pdf["budget_gbp"].iloc[0]) * 100
-    per_time = pdf.groupby("loaded_at", sort=True)["spend_pence"].sum()
-    out = []
-    for ts, amount in per_time.items():
-        total += int(amount)
-        for i, p in enumerate(ALERT_THRESHOLDS):
-            bit = 1 << i
-            if not crossed & bit and total * 100 >= p * budget_pence:
-                crossed |= bit
-                out.append((campaign_id, p, ts, total))
-    state.update((total, crossed))
-    if out:
-        yield pd.DataFrame(out, columns=["campaign_id", "threshold_pct", "crossed_at", "cumulative_pence"])
-
-
-def pacing_alert_stream(stream: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
-    """Alerts raised when a campaign's running spend crosses 80, 100 and 110% of budget.
-
-    Running totals live in per-campaign streaming state, so an alert is raised
-    once even when later rows (credits) dip below the threshold again.
+ALERT_STATE_SCHEMA = T.StructType([
+    T.StructField("campaign_id", T.LongType()),
+    T.StructField("total_pence", T.LongType()),
+    T.StructField("crossed", T.IntegerType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+STATE_BUCKETS = 64
+
+
+def pacing_alert_step(batch: DataFrame, budgets: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of pacing alerts: (alerts, new state rows of the campaigns in the batch).
+
+    The batch is first reduced to one row per (campaign, landing time), so a
+    campaign with many rows is combined map-side; a running total over those
+    few rows per campaign, started from the stored total, finds the first
+    landing time at or above each threshold not crossed before.
     """
-    budgets = raw_campaigns.where(F.col("budget_gbp") > 0).select("campaign_id", "budget_gbp")
-    rows = (stream.where(F.col("campaign_id").isNotNull() & F.col("loaded_at").isNotNull())
-            .join(budgets, "campaign_id")
-            .select("campaign_id", "loaded_at",
-                    F.coalesce(F.col("spend_pence"), F.lit(0)).alias("spend_pence"), "budget_gbp"))
-    alerts = rows.groupBy("campaign_id").applyInPandasWithState(
-        _alert_step, _ALERT_OUT, _ALERT_STATE, "append", "NoTimeout")
-    return alerts.select("campaign_id", "threshold_pct", "crossed_at",
-                         pence_to_pounds("cumulative_pence").alias("cumulative_spend_gbp"))
+    rows = batch.where(F.col("campaign_id").isNotNull() & F.col("loaded_at").isNotNull())
+    per_time = (rows.groupBy("campaign_id", "loaded_at")
+                .agg(F.sum(F.coalesce(F.col("spend_pence"), F.lit(0))).alias("_amount"))
+                .join(budgets, "campaign_id"))
+    prior = state.select("campaign_id", F.col("total_pence").alias("_prior"), F.col("crossed").alias("_crossed"))
+    w = Window.partitionBy("campaign_id").orderBy("loaded_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = per_time.join(prior, "campaign_id", "left").select(
+        "campaign_id", "loaded_at", "budget_gbp",
+        F.coalesce(F.col("_crossed"), F.lit(0)).alias("_crossed"),
+        (F.coalesce(F.col("_prior"), F.lit(0)) + F.sum("_amount").over(w)).alias("_total"))
+    alert_parts = []
+    for i, p in enumerate(ALERT_THRESHOLDS):
+        reached = (F.col("_total") * 100 >= F.col("budget_gbp") * (p * 100)) & (
+            F.col("_crossed").bitwiseAND(F.lit(1 << i)) == 0)
+        alert_parts.append(running.where(reached).groupBy("campaign_id").agg(
+            F.min("loaded_at").alias("crossed_at"),
+            F.min_by("_total", "loaded_at").alias("_total")).select(
+            "campaign_id", F.lit(p).cast("int").alias("threshold_pct"), "crossed_at",
+            pence_to_pounds("_total").alias("cumulative_spend_gbp")))
+    alerts = alert_parts[0]
+    for part in alert_parts[1:]:
+        alerts = alerts.unionByName(part)
+    bits = F.lit(0)
+    for i, p in enumerate(ALERT_THRESHOLDS):
+        bits = bits.bitwiseOR(F.when(F.col("_total") * 100 >= F.col("budget_gbp") * (p * 100), 1 << i)
+                              .otherwise(0))
+    new_state = running.groupBy("campaign_id").agg(
+        F.max_by("_total", "loaded_at").alias("total_pence"),
+        F.first("_crossed").alias("_crossed"), F.bit_or(bits).alias("_bits")).select(
+        "campaign_id", "total_pence", F.col("_crossed").bitwiseOR(F.col("_bits")).cast("int").alias("crossed"),
+        F.pmod(F.xxhash64("campaign_id"), F.lit(STATE_BUCKETS)).cast("int").alias("bucket"))
+    return alerts.select(*[f.name for f in ALERT_SCHEMA.fields]), new_state
 
 
 def stream_pacing_alerts(spark: SparkSession, stream: DataFrame, raw_campaigns: DataFrame,
                          table_path: str, work_dir: str) -> None:
-    """Write alerts to a Parquet file sink, whose commit log makes each alert appear once."""
-    alerts = pacing_alert_stream(stream, raw_campaigns)
-    _run(alerts.writeStream.outputMode("append").format("parquet").option("path", table_path),
-         f"{work_dir}/checkpoint")
+    """Raise each campaign's 80, 100 and 110 percent budget alerts once, across restarts.
+
+    Running totals and crossed thresholds live in a state table bucketed by
+    campaign. Each micro-batch stages its alerts and the new state of the
+    campaigns it touched, publishes the alerts under its batch id and then
+    merges the state; a batch whose state merge was committed is skipped when
+    replayed, and one that stopped earlier is finished from what it staged.
+    """
+    budgets = raw_campaigns.where(F.col("budget_gbp") > 0).select("campaign_id", "budget_gbp")
+    state_path = f"{work_dir}/alert_state"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        step = f"{work_dir}/batches/{batch_id}"
+        if storage.exists(spark, f"{step}/_COMMITTED"):
+            return
+        if not storage.exists(spark, f"{step}/state/_SUCCESS"):
+            alerts, new_state = pacing_alert_step(batch, budgets, read_or_empty(spark, state_path,
+                                                                               ALERT_STATE_SCHEMA))
+            publish_table(alerts, f"{step}/alerts")
+            publish_table(new_state, f"{step}/state")
+        staged = spark.read.schema(ALERT_SCHEMA).parquet(f"{step}/alerts")
+        (staged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
+        merge_partitions(spark, state_path, spark.read.schema(ALERT_STATE_SCHEMA).parquet(f"{step}/state"),
+                         ALERT_STATE_SCHEMA, "bucket", step, replace_by_key(["campaign_id"]))
+
+    _run(stream.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
+
+
+def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Alerts written by stream_pacing_alerts."""
+    full = T.StructType(ALERT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    return read_or_empty(spark, table_path, full).select(*[f.name for f in ALERT_SCHEMA.fields])
 
 
 # -- landed CSV files -------------------------------------------------------

@@ -110,7 +110,7 @@ def test_pacing_alerts_fire_once_per_threshold(spark, feed, tmp_path):
     ss.stream_pacing_alerts(spark, _stream(spark, landing, 5), small, f"{work}/alerts", work)
     ss.stream_pacing_alerts(spark, _stream(spark, landing, 5), small, f"{work}/alerts", work)
     got = sorted((r.campaign_id, r.threshold_pct, r.crossed_at, int(r.cumulative_spend_gbp * 100))
-                 for r in spark.read.schema(ss.ALERT_SCHEMA).parquet(f"{work}/alerts").collect())
+                 for r in ss.read_alerts(spark, f"{work}/alerts").collect())
     expected = _brute_force_alerts(spend.collect(), budgets)
     assert got == expected and len(got) > 0
 
