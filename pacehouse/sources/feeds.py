@@ -90,8 +90,13 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     hash-partitioned on all their columns, which needs no sort and places each
     row deterministically if a task is re-run.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the scan's own splits.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism, *df.columns)
     return df
 
