@@ -314,3 +314,60 @@ def channel_weekly_pacing(fact: DataFrame, staged_campaigns: DataFrame) -> DataF
                     F.col("spend_gbp").cast("double") * 100 / F.col("pro_rata_budget_gbp"))
     return both.select("channel_key", "week_start", "campaigns_in_flight", "delivering_campaigns",
                        "pro_rata_budget_gbp", "spend_gbp", pacing.alias("pacing_pct"))
+
+
+def late_landing_by_platform(fact: DataFrame, campaign_dim: DataFrame, late_after_days: int = 3,
+                             very_late_after_days: int = 7) -> DataFrame:
+    """Per ad platform and event month: fact rows, rows landing late and very late, and the late share.
+
+    The platform is the campaign's channel's (NULL when the channel is unknown,
+    a group of its own). late_share_pct = 100 * late rows / rows, two decimals,
+    rounded exactly. Rows without an event date or a landing time are left out.
+    """
+    rows = fact.where(F.col("event_date").isNotNull() & F.col("load_lag_days").isNotNull()).join(
+        campaign_dim.select("campaign_key", "platform"), "campaign_key", "left")
+    per_month = rows.groupBy("platform", month_start("event_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_if(F.col("load_lag_days") > late_after_days).alias("late_rows"),
+        F.count_if(F.col("load_lag_days") > very_late_after_days).alias("very_late_rows"),
+        F.max("load_lag_days").alias("max_lag_days"))
+    return per_month.select(
+        "platform", "month_start", "fact_rows", "late_rows", "very_late_rows", "max_lag_days",
+        exact_round(F.col("late_rows") * 100, F.col("fact_rows"), 2).alias("late_share_pct"))
+
+
+def client_monthly_budget_utilisation(fact: DataFrame, staged_campaigns: DataFrame) -> DataFrame:
+    """Per advertiser and month: spend against the pro-rata budget of its campaigns in flight.
+
+    Budgets are spread evenly over flight days as in channel_weekly_pacing;
+    advertiser names are compared exactly and NULL is a group of its own.
+    """
+    clients = staged_campaigns.select("campaign_id", "client_name")
+    spend = (fact.where(F.col("event_date").isNotNull())
+             .join(clients, fact["campaign_key"] == clients["campaign_id"])
+             .groupBy("client_name", month_start("event_date").alias("month_start"))
+             .agg(F.sum("spend_gbp").alias("spend_gbp"))
+             .select("client_name", "month_start", "spend_gbp", F.lit(None).cast("double").alias("budget"),
+                     F.lit(0).cast("long").alias("in_flight")))
+    flights = staged_campaigns.where(
+        F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+        & (F.col("start_date") <= F.col("end_date")) & (F.col("budget_gbp") > 0))
+    # One row per campaign and month of its flight: bounded by the flight's length.
+    months = flights.select(
+        "client_name", "start_date", "end_date", "budget_gbp", "flight_length_days",
+        F.explode(F.sequence(month_start("start_date"), month_start("end_date"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    overlap = (F.datediff(F.least(F.col("end_date"), F.last_day("month_start")),
+                          F.greatest(F.col("start_date"), F.col("month_start"))) + 1)
+    budget = months.select(
+        "client_name", "month_start", F.lit(None).cast("decimal(18,2)").alias("spend_gbp"),
+        (F.col("budget_gbp") * overlap / F.col("flight_length_days")).cast("double").alias("budget"),
+        F.lit(1).cast("long").alias("in_flight"))
+    both = spend.unionByName(budget).groupBy("client_name", "month_start").agg(
+        F.sum("in_flight").alias("campaigns_in_flight"),
+        F.sum("budget").alias("pro_rata_budget_gbp"),
+        F.sum("spend_gbp").cast(MONEY).alias("spend_gbp"))
+    utilisation = F.when(F.col("pro_rata_budget_gbp") > 0,
+                         F.col("spend_gbp").cast("double") * 100 / F.col("pro_rata_budget_gbp"))
+    return both.select("client_name", "month_start", "campaigns_in_flight", "pro_rata_budget_gbp",
+                       "spend_gbp", utilisation.alias("utilisation_pct"))

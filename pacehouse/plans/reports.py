@@ -364,3 +364,50 @@ FROM (
           WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date AND budget_gbp > 0)
 )
 GROUP BY 1, 2""")
+
+
+def late_landing_by_platform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ad platform and month, how many fact rows landed more than three and seven days late."""
+    m = Models(spark, base_dir)
+    return reports.late_landing_by_platform(m.fact, m.campaign_dim)
+
+
+LATE_LANDING_BY_PLATFORM_SQL = with_models(f"""
+SELECT platform, month_start, fact_rows, late_rows, very_late_rows, max_lag_days,
+       {exact_round_sql('100 * late_rows', 'fact_rows', 2)} AS late_share_pct
+FROM (SELECT d.platform, CAST(date_trunc('month', f.event_date) AS DATE) AS month_start, count(*) AS fact_rows,
+             count(*) FILTER (WHERE f.load_lag_days > 3) AS late_rows,
+             count(*) FILTER (WHERE f.load_lag_days > 7) AS very_late_rows,
+             max(f.load_lag_days) AS max_lag_days
+      FROM fct f LEFT JOIN dim_campaign d ON f.campaign_key = d.campaign_key
+      WHERE f.event_date IS NOT NULL AND f.load_lag_days IS NOT NULL
+      GROUP BY 1, 2)""")
+
+
+def client_monthly_budget_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per advertiser and month, spend against the pro-rata budget of its campaigns in flight."""
+    m = Models(spark, base_dir)
+    return reports.client_monthly_budget_utilisation(m.fact, m.staged_campaigns)
+
+
+CLIENT_MONTHLY_BUDGET_UTILISATION_SQL = with_models("""
+SELECT client_name, month_start, CAST(sum(in_flight) AS BIGINT) AS campaigns_in_flight,
+       sum(budget) AS pro_rata_budget_gbp, CAST(sum(spend) AS DECIMAL(18,2)) AS spend_gbp,
+       CASE WHEN sum(budget) > 0 THEN CAST(sum(spend) AS DOUBLE) * 100 / sum(budget) END AS utilisation_pct
+FROM (
+    SELECT c.client_name, CAST(date_trunc('month', f.event_date) AS DATE) AS month_start,
+           sum(f.spend_gbp) AS spend, CAST(NULL AS DOUBLE) AS budget, 0 AS in_flight
+    FROM fct f JOIN stg_campaigns c ON f.campaign_key = c.campaign_id
+    WHERE f.event_date IS NOT NULL GROUP BY 1, 2
+    UNION ALL
+    SELECT client_name, CAST(m AS DATE), NULL,
+           CAST(budget_gbp * (date_diff('day', greatest(start_date, CAST(m AS DATE)),
+                                        least(end_date, last_day(CAST(m AS DATE)))) + 1) AS DOUBLE)
+               / flight_length_days,
+           1
+    FROM (SELECT *, unnest(generate_series(CAST(date_trunc('month', start_date) AS DATE),
+                                           CAST(date_trunc('month', end_date) AS DATE), INTERVAL 1 MONTH)) AS m
+          FROM stg_campaigns
+          WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date AND budget_gbp > 0)
+)
+GROUP BY 1, 2""")
