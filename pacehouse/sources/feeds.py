@@ -86,9 +86,10 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
 
     A large feed arrives as many files and row groups, so it already has more
     splits than cores and is returned unchanged; a feed packed into one or two
-    row groups would otherwise be parsed and hashed by one task. Rows are
-    hash-partitioned on all their columns, which needs no sort and places each
-    row deterministically if a task is re-run.
+    row groups would otherwise be parsed and hashed by one task. Rows are dealt
+    round-robin, so even a group of identical rows spreads evenly; Spark sorts
+    each input split first, which makes the dealing repeat exactly if a task is
+    re-run after a lost executor.
     """
     try:
         parallelism = df.sparkSession.sparkContext.defaultParallelism
@@ -97,7 +98,7 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
         # Sessions without access to the underlying RDDs keep the scan's own splits.
         return df
     if splits < parallelism:
-        return df.repartition(parallelism, *df.columns)
+        return df.repartition(parallelism)
     return df
 
 
