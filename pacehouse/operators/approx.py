@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.operators.ordering import rank_within_group
-from pacehouse.operators.reports import _null_safe_join
+from pacehouse.operators.reports import null_safe_join
 
 
 def approx_active_campaigns_daily(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -59,12 +59,12 @@ def stratified_sample(fact: DataFrame, stratum: str = "channel_key", fraction_pe
     counts = fact.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_k", F.greatest(F.lit(1), F.call_function("div", F.col("_n") * fraction_per_100 + 50, F.lit(100))))
     bound = F.least(F.lit(1.0), (F.col("_k") + F.sqrt(F.col("_k")) * 6 + 20) / F.col("_n"))
-    drawn = _null_safe_join(fact.withColumn("_u", F.rand(seed)), counts.withColumn("_q", bound), [stratum])
+    drawn = null_safe_join(fact.withColumn("_u", F.rand(seed)), counts.withColumn("_q", bound), [stratum])
     thinned = drawn.where(F.col("_u") < F.col("_q")).checkpoint(eager=True)
     survivors = thinned.groupBy(stratum).agg(F.count(F.lit(1)).alias("_m"))
-    short = _null_safe_join(counts, survivors, [stratum], "left").where(
+    short = null_safe_join(counts, survivors, [stratum], "left").where(
         F.coalesce(F.col("_m"), F.lit(0)) < F.col("_k")).select(stratum)
-    full_strata = _null_safe_join(drawn, short, [stratum], "left_semi")
-    pool = _null_safe_join(thinned, short, [stratum], "left_anti").unionByName(full_strata)
+    full_strata = null_safe_join(drawn, short, [stratum], "left_semi")
+    pool = null_safe_join(thinned, short, [stratum], "left_anti").unionByName(full_strata)
     ranked = rank_within_group(pool, [stratum], [F.col("_u").asc()], "_rank")
     return ranked.where(F.col("_rank") <= F.col("_k")).select(*fact.columns)

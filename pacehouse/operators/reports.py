@@ -15,7 +15,7 @@ from pacehouse.operators.ordering import rank_within_group
 from pacehouse.operators.pacing import cost_metrics
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on keys where NULL matches NULL; the right side's key columns are dropped."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
@@ -65,7 +65,7 @@ def client_channel_mix(mart: DataFrame) -> DataFrame:
     pairs = mart.groupBy("client_name", "channel_name").agg(
         F.sum("spend_gbp").cast(MONEY).alias("spend_gbp"))
     totals = pairs.groupBy("client_name").agg(F.sum("spend_gbp").alias("_client_total"))
-    j = _null_safe_join(pairs, totals, ["client_name"])
+    j = null_safe_join(pairs, totals, ["client_name"])
     share = exact_round(pounds_to_pence(F.col("spend_gbp")) * F.lit(100),
                         pounds_to_pence(F.col("_client_total")), 1)
     return j.select("client_name", "channel_name", "spend_gbp", share.alias("share_pct"))
@@ -129,7 +129,7 @@ def channel_cpc_percentiles(mart: DataFrame, campaign_dim: DataFrame,
     ranked = rank_within_group(vals, ["channel_key"], [F.col("cpc_gbp").asc(), F.col("campaign_key").asc()],
                                "_pos")
     counts = vals.groupBy("channel_key").agg(F.count(F.lit(1)).alias("n_campaigns"))
-    j = _null_safe_join(ranked, counts, ["channel_key"])
+    j = null_safe_join(ranked, counts, ["channel_key"])
     aggs = []
     for p in percentiles:
         target = F.call_function("div", F.col("n_campaigns") * F.lit(p) + F.lit(99), F.lit(100))
@@ -263,7 +263,7 @@ def smoothed_campaign_ctr(mart: DataFrame, campaign_dim: DataFrame) -> DataFrame
             .withColumn("raw_ctr", F.col("clicks") / F.col("impressions")))
     prior = rows.groupBy("channel_key").agg(F.avg("raw_ctr").alias("_m"),
                                             F.var_pop("raw_ctr").alias("_v"))
-    j = _null_safe_join(rows, prior, ["channel_key"])
+    j = null_safe_join(rows, prior, ["channel_key"])
     m, v = F.col("_m"), F.col("_v")
     k = m * (1 - m) / v - 1
     smoothed = F.when((v > 0) & (m * (1 - m) > v),
