@@ -98,3 +98,20 @@ def test_date_dimension_2026(spark):
     first = d[d.date_key == 20260103].iloc[0]
     assert bool(first.is_weekend) and first.day_name == "Saturday"
     assert d.date_key.is_unique
+
+
+def test_exact_round_property_over_generated_pairs(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.integers(min_value=-10**12, max_value=10**12), st.integers(min_value=-10**6, max_value=10**6))
+    def collect(n, d):
+        pairs.append((n, d))
+
+    collect()
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = df.select("n", "d", exact_round(F.col("n"), F.col("d"), 2).alias("r")).collect()
+    assert all(row["r"] == _expected_round(row["n"], row["d"], 2) for row in got)
