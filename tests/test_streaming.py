@@ -126,3 +126,21 @@ def test_csv_ingest_equals_the_batch_load(spark, small_dir, tmp_path):
     accepted, quarantine = parse_spend_lines(lines)
     assert _rows(loader.loaded()) == _rows(accepted)
     assert _rows(loader.quarantined()) == _rows(quarantine)
+
+
+def test_upsert_resumes_from_its_checkpoint_when_more_files_land(spark, feed, tmp_path):
+    spend, campaigns, _ = feed
+    day = F.coalesce(F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"), F.lit("0000-00-00"))
+    rows = spend.withColumn("landing_day", day)
+    landing = str(tmp_path / "landing")
+    work = str(tmp_path / "work")
+    early = rows.where(F.col("landing_day") < "2026-04-06")
+    late = rows.where(F.col("landing_day") >= "2026-04-06")
+    early.repartition(1, "landing_day").write.partitionBy("landing_day").parquet(landing)
+    ss.stream_fact_upsert(spark, _stream(spark, landing, 3), campaigns, f"{work}/fact", work)
+    # More files land after the first run stopped; the second run picks up only those.
+    late.repartition(1, "landing_day").write.mode("append").partitionBy("landing_day").parquet(landing)
+    ss.stream_fact_upsert(spark, _stream(spark, landing, 3), campaigns, f"{work}/fact", work)
+    expected = _rows(ss.keep_latest(spark.createDataFrame([], FACT_SCHEMA),
+                                    _fact(spend, campaigns).select(*FACT_COLUMNS)).select(*FACT_COLUMNS))
+    assert _rows(read_or_empty(spark, f"{work}/fact", FACT_SCHEMA).select(*FACT_COLUMNS)) == expected
