@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,8 +70,8 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the storage root for one run's tables."""
-    path = f"{storage_root(spark)}/pacehouse/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, unique folder under the storage root for one run's tables.
+
+    Spark makes the folder when it writes the first table there.
+    """
+    return f"{storage_root(spark)}/pacehouse/{label}-{uuid.uuid4().hex[:12]}"
