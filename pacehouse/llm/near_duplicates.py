@@ -20,8 +20,9 @@ from pacehouse.llm.common import per_text, read_table, slices, stored, without_i
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-# 16 bands of 4: texts that are 0.8 similar share a band in all but 2 of 10,000 cases.
-BANDS, ROWS = 16, 4
+# 24 bands of 6: texts that are 0.8 similar share a band in all but 7 of 10,000 cases, and
+# texts that are 0.3 similar, as short ones with a common line are, in 2 of 100.
+BANDS, ROWS = 24, 6
 SIGNATURE = BANDS * ROWS
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -95,15 +96,21 @@ def band_keys(text: str) -> list[int]:
 
 
 @functools.lru_cache(maxsize=4)
-def _bag(text: str) -> Counter:
-    return Counter(shingles(text))
+def _bag(text: str) -> frozenset:
+    """The multiset of shingles as a set, in which the second `s` is `(s, 2)` and so on."""
+    seen: Counter = Counter()
+    bag = set()
+    for shingle in shingles(text):
+        seen[shingle] += 1
+        bag.add((shingle, seen[shingle]) if seen[shingle] > 1 else shingle)
+    return frozenset(bag)
 
 
 def similarity(one: str, other: str) -> float:
     """Weighted Jaccard similarity of the two texts' shingles."""
-    a, b = _bag(one), Counter(shingles(other))
-    both = sum(min(n, a[s]) for s, n in b.items())
-    return both / (a.total() + b.total() - both) if a or b else 1.0
+    a, b = _bag(one), _bag(other)
+    both = len(a & b)
+    return both / (len(a) + len(b) - both) if a or b else 1.0
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -147,25 +154,35 @@ def components(links: DataFrame) -> DataFrame:
             return now
 
 
+def centres_of(members: DataFrame) -> DataFrame:
+    """The member of most fame in each bucket, as (band, key, centre)."""
+    return members.groupBy("band", "key").agg(F.max_by(
+        F.col("id"), F.struct("fame", F.xxhash64("id"))).alias("centre"))
+
+
 def similar_links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links (id, centre) that join similar texts among the (band, key, id, fame) `members`.
 
     In each bucket all members are compared with one centre, the member of most fame, so the
-    work grows with the members and not with their pairs. Members that differ from it get a
-    centre of their own, with which again the whole bucket is compared, until none is left.
+    work grows with the members and not with their pairs. Where classes then still differ from
+    the centre's, the most famous member of these becomes a second centre, with which all
+    members of other classes are compared. As similar texts share several buckets, most of
+    them with centres of their own, a link is rarely left untried.
     """
-    left, links = members, []
-    while not left.isEmpty():
-        centres = left.groupBy("band", "key").agg(F.max_by(
-            F.col("id"), F.struct("fame", F.xxhash64("id"))).alias("centre"))
-        around = members.join(centres, ["band", "key"]).where(F.col("id") != F.col("centre"))
-        links.append(stored(verified(around.select("id", "centre").distinct(), texts, least),
-                            "similar"))
-        left = stored(
-            left.join(centres, ["band", "key"]).where(F.col("id") != F.col("centre"))
-            .join(links[-1], ["id", "centre"], "left_anti").select(*members.columns), "differing")
-    return functools.reduce(DataFrame.union, links) if links else members.select(
-        "id", F.col("id").alias("centre"))
+    centres = stored(centres_of(members), "centres")
+    around = members.join(centres, ["band", "key"]).where(F.col("id") != F.col("centre"))
+    first = stored(verified(around.select("id", "centre").distinct(), texts, least), "similar")
+
+    classed = stored(members.join(components(first), "id", "left").withColumn(
+        "class", F.coalesce("class", "id")), "classed")
+    main = classed.join(centres, ["band", "key"]).where(F.col("id") == F.col("centre")).select(
+        "band", "key", F.col("class").alias("main"))
+    apart = centres_of(classed.join(main, ["band", "key"]).where(F.col("class") != F.col("main")))
+    own = classed.select("band", "key", F.col("id").alias("centre"), F.col("class").alias("own"))
+    around = classed.join(apart.join(own, ["band", "key", "centre"]), ["band", "key"]).where(
+        F.col("class") != F.col("own"))
+    pairs = around.select("id", "centre").distinct()
+    return first.union(stored(verified(pairs, texts, least), "similar"))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY,
