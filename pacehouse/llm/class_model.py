@@ -123,7 +123,8 @@ def _information(counts: np.ndarray) -> np.ndarray:
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """The class of each unit, by exchange clustering.
 
-    Units start dealt out by frequency. In turn each one, the most frequent first, moves to
+    The most frequent units start in classes of their own, all others in the last one. In turn
+    each one, the most frequent first, moves to
     the class where the class bigrams explain the text best. It ends when a sweep moves none.
     Class 0 holds the end of a text alone.
     """
@@ -132,7 +133,7 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
     member = np.ones(len(pairs), np.int64)
     member[0] = 0
     for n, unit in enumerate(order):
-        member[unit] = 1 + n % (classes - 1)
+        member[unit] = min(1 + n, classes - 1)
     one_hot = np.eye(classes)[member]
     table = one_hot.T @ pairs @ one_hot
     for _ in range(sweeps):
