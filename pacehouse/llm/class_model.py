@@ -149,7 +149,7 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
             table[:, old] -= before
             table[old, old] -= itself
             # What the likelihood gains where the unit's counts join those of each class.
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            rows, columns = table.sum(axis=1) + before, table.sum(axis=0) + after
             gain = ((_information(table + after) - _information(table)).sum(axis=1)
                     + (_information(table + before[:, None]) - _information(table)).sum(axis=0))
             corner = np.diag(table)

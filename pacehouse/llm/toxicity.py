@@ -22,6 +22,7 @@ TERMS = 512
 # Documents of the sample that must hold a term.
 LEAST_DOCS = 5
 FACTORS = 4
+TRAINING_TASKS = 8
 PREFIX_BYTES = 5
 TOXIC_FROM = 0.7
 
@@ -94,8 +95,11 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
 
     rows = per_text(sample, features, "label double, features array<double>")
     machine = FMClassifier(factorSize=FACTORS, stepSize=0.1, maxIter=60, regParam=0.001, seed=7)
-    fitted = machine.fit(rows.withColumn("features", array_to_vector("features")).repartition(
-        4, "features").persist())
+    # The sample is small by its bound, and each step of the fit is one short job over it.
+    vectors = rows.select("label", array_to_vector("features").alias("features")).coalesce(
+        TRAINING_TASKS).persist()
+    fitted = machine.fit(vectors)
+    vectors.unpersist()
     return Model(places, fitted.intercept, fitted.linear.toArray(), fitted.factors.toArray())
 
 
