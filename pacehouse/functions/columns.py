@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands in for a NULL part inside a hashed key, so that a NULL never
-# collapses two different business keys onto one hash.
+# Hashed in place of a NULL part. Without it the parts ("a", NULL) and (NULL, "a")
+# would join to the same text.
 NULL_KEY_MARKER = "_dbt_null_"
 
 # Characters removed from both ends of a status before upper-casing: the space,

@@ -9,7 +9,7 @@ from pacehouse.operators.ordering import rank_within_group
 from pacehouse.operators.reports import null_safe_join
 
 
-def approx_active_campaigns_daily(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_active_campaigns_daily(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct delivering campaigns per day from a HyperLogLog++ sketch (mergeable, fixed size)."""
     return (fact.where(F.col("event_date").isNotNull()).groupBy("event_date")
             .agg(F.approx_count_distinct("campaign_key", rsd).alias("_est"))

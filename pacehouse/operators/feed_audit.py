@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacehouse.functions.columns import exact_round
+from pacehouse.functions.columns import exact_round, pounds_to_pence
 from pacehouse.sources.feeds import SPEND_COLUMNS
 
 MEASURES = ["impressions", "clicks", "conversions", "spend_pence"]
@@ -73,29 +73,60 @@ def landing_volume_by_day(raw_spend: DataFrame, late_after_days: int = 3) -> Dat
 def restatement_impact(fact: DataFrame) -> DataFrame:
     """Per campaign and month: spend as first delivered against spend as last delivered.
 
-    For each campaign-day (spend key) the first delivery is the set of rows with
-    its earliest loaded_at and the last delivery the rows with its latest; exact
-    repeats are counted once. Totals are per campaign and month of event date.
+    For each campaign-day (spend key) the first delivery is the row with its earliest
+    loaded_at and the last delivery the row with its latest; exact repeats count once.
+    Where several different rows landed at one instant, the day is made of separate rows
+    and not of restatements. Such days are left out of the comparison and totalled in
+    `separate_days` and `separate_spend_gbp`, so no spend disappears.
     """
     rows = (fact.where(F.col("event_date").isNotNull() & F.col("loaded_at").isNotNull())
             .select("ad_spend_key", "campaign_key", "event_date", "impressions", "clicks", "conversions",
                     "spend_gbp", "loaded_at").distinct())
-    bounds = rows.groupBy("ad_spend_key").agg(F.min("loaded_at").alias("_first"),
-                                              F.max("loaded_at").alias("_last"))
-    j = rows.join(bounds, "ad_spend_key")
-    per_key = j.groupBy("ad_spend_key", "campaign_key", "event_date").agg(
-        F.sum(F.when(F.col("loaded_at") == F.col("_first"), F.col("spend_gbp"))).alias("_first_spend"),
-        F.sum(F.when(F.col("loaded_at") == F.col("_last"), F.col("spend_gbp"))).alias("_last_spend"))
-    changed = ~F.col("_first_spend").eqNullSafe(F.col("_last_spend"))
+    landings = rows.groupBy("ad_spend_key", "campaign_key", "event_date", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("spend_gbp").alias("_spend"))
+    per_key = landings.groupBy("ad_spend_key", "campaign_key", "event_date").agg(
+        (F.max("_rows") > 1).alias("_separate"), F.sum("_spend").alias("_all"),
+        F.min_by("_spend", "loaded_at").alias("_first"), F.max_by("_spend", "loaded_at").alias("_last"))
+    compared = ~F.col("_separate")
+    changed = compared & ~F.col("_first").eqNullSafe(F.col("_last"))
     return (per_key.groupBy("campaign_key", F.trunc("event_date", "month").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("campaign_days"),
                  F.count_if(changed).alias("restated_days"),
-                 F.sum("_first_spend").cast("decimal(18,2)").alias("first_spend_gbp"),
-                 F.sum("_last_spend").cast("decimal(18,2)").alias("last_spend_gbp"))
+                 F.sum(F.when(compared, F.col("_first"))).cast("decimal(18,2)").alias("first_spend_gbp"),
+                 F.sum(F.when(compared, F.col("_last"))).cast("decimal(18,2)").alias("last_spend_gbp"),
+                 F.count_if("_separate").alias("separate_days"),
+                 F.sum(F.when(F.col("_separate"), F.col("_all"))).cast("decimal(18,2)")
+                 .alias("separate_spend_gbp"))
             .withColumn("change_gbp", (F.col("last_spend_gbp") - F.col("first_spend_gbp"))
                         .cast("decimal(18,2)")))
 
 
+def overspend_causes(fact: DataFrame, failures: DataFrame, limit_pct: float = 110) -> DataFrame:
+    """For each campaign over budget, the spend that repeated and outdated rows account for.
+
+    Repeated rows are all but one of rows equal in every column. Of the rest, a row is
+    superseded if its spend key has a row that landed later; one without a landing time is
+    the earliest. The cause is `pacing` if the budget is exceeded without them as well.
+    """
+    keys = failures.select("campaign_key")
+    rows = fact.join(keys, "campaign_key", "left_semi")
+    distinct = rows.groupBy(*fact.columns).agg((F.count(F.lit(1)) - 1).alias("_copies"))
+    # A missing landing time sorts before every other one.
+    landed = F.struct(F.col("loaded_at").isNotNull(), F.col("loaded_at"))
+    latest = distinct.groupBy("ad_spend_key").agg(F.max(landed).alias("_latest"))
+    outdated = F.when(~landed.eqNullSafe(F.col("_latest")), F.col("spend_gbp"))
+    sums = distinct.join(latest, "ad_spend_key").groupBy("campaign_key").agg(
+        F.sum(F.col("spend_gbp") * F.col("_copies")).alias("_repeated"),
+        F.sum(outdated).alias("_superseded"))
+    found = failures.join(sums, "campaign_key").select(
+        *failures.columns, *[F.coalesce(f"_{c}", F.lit(0)).cast("decimal(18,2)")
+                             .alias(f"{c}_spend_gbp") for c in ("repeated", "superseded")])
+    net = (F.col("spend_gbp") - F.col("repeated_spend_gbp") - F.col("superseded_spend_gbp"))
+    return found.withColumn("net_spent_pct", exact_round(
+        pounds_to_pence(net.cast("decimal(18,2)")), F.col("budget_gbp"), 1)).withColumn(
+        "cause", F.when(F.col("net_spent_pct") > limit_pct, "pacing").otherwise("duplicated rows"))
+
+
 def extract_budget_drift(extracts: DataFrame) -> DataFrame:
     """Per campaign across the monthly booking extracts: first and last budget and changes.
 

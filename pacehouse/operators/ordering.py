@@ -11,22 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacehouse.session import new_run_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in the total order `order` (ties must already be broken)."""
     ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
               else df.repartitionByRange(*order))
-    with_pid = ranged.withColumn("_pid", F.spark_partition_id())
+    # Range boundaries are sampled anew each time the ranges are computed. Numbers and counts
+    # must come from the same ranges, hence these are stored first.
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'ranges')}/rows"
+    placed = ranged.withColumn("_pid", F.spark_partition_id())
+    placed.write.parquet(path)
+    with_pid = spark.read.schema(placed.schema).parquet(path)
     local = with_pid.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total is tiny, and it is broadcast back.
+    # One row per partition.
     offsets = counts.select(
         "_pid",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), "_pid")
+    numbered = local.join(offsets, "_pid")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_pid", "_local", "_offset")
 

@@ -167,6 +167,30 @@ def cumulative_pacing_curve(fact: DataFrame, campaign_dim: DataFrame) -> DataFra
         exact_round(elapsed_days * F.lit(100), F.col("flight_length_days"), 1).alias("ideal_elapsed_pct"))
 
 
+def campaign_delivery_calendar(fact: DataFrame, campaign_dim: DataFrame) -> DataFrame:
+    """Per campaign and flight day: whether it delivered, its spend and its share of budget so far.
+
+    Spend dated before the flight counts into the share. Campaigns without a start or end, or
+    that end before they start, have no days.
+    """
+    flights = campaign_dim.where(F.col("start_date") <= F.col("end_date"))
+    days = flights.select("campaign_key", F.explode(F.sequence("start_date", "end_date")).alias("event_date"),
+                          F.lit(True).alias("in_flight"))
+    # Both sides have a row per campaign and day, so a campaign's window holds its days only.
+    both = days.join(daily_campaign_spend(fact).withColumn("delivered", F.lit(True)),
+                     ["campaign_key", "event_date"], "full")
+    so_far = F.coalesce(F.sum("day_spend").over(
+        Window.partitionBy("campaign_key").orderBy("event_date")), F.lit(0)).cast(MONEY)
+    summed = both.select("campaign_key", "event_date", "in_flight", "delivered", "day_spend",
+                         so_far.alias("so_far")).where("in_flight")
+    return summed.join(flights.select("campaign_key", "budget_gbp"), "campaign_key").select(
+        "campaign_key", F.col("event_date").alias("flight_date"),
+        F.coalesce("delivered", F.lit(False)).alias("delivered"),
+        F.coalesce("day_spend", F.lit(0)).cast(MONEY).alias("spend_gbp"),
+        exact_round(pounds_to_pence(F.col("so_far")), F.col("budget_gbp"), 1)
+        .alias("cumulative_spent_pct"))
+
+
 def rolling_7day_spend(fact: DataFrame) -> DataFrame:
     """Spend, delivery days and rows over the seven calendar days ending each delivery day."""
     daily = daily_campaign_spend(fact).withColumn("_day", F.unix_date("event_date"))

@@ -44,12 +44,21 @@ class SnapshotStore:
                           h.HISTORY_COLUMNS)
 
     def apply(self, obs: DataFrame) -> bool:
-        """Apply the runs in `obs` (rows with an `as_of` run time); False when already applied."""
-        pointer = self._pointer() or {"state": None, "applied": [], "latest_valid_from": None}
-        run_times = sorted(str(r["as_of"]) for r in obs.select("as_of").distinct().collect())
-        if not run_times:
-            return False
-        if set(run_times) <= set(pointer["applied"]):
+        """Apply the runs in `obs` (rows with an `as_of` run time); False when already applied.
+
+        A run time seen before must bring the same rows again; other rows are an error.
+        """
+        pointer = self._pointer() or {"state": None, "applied": {}, "latest_valid_from": None}
+        content = F.sum(F.xxhash64(*h.ROW_COLUMNS).cast("decimal(38,0)"))
+        # One row per run.
+        runs = {str(r["as_of"]): f"{r['n']}:{r['content']}" for r in obs.groupBy("as_of").agg(
+            F.count(F.lit(1)).alias("n"), content.alias("content")).collect()}
+        applied = pointer["applied"]
+        differing = sorted(t for t in runs if applied.get(t, runs[t]) != runs[t])
+        if differing:
+            raise ValueError(f"snapshot run at {differing[0]} was applied before with other rows")
+        run_times = sorted(runs)
+        if set(run_times) <= set(applied):
             return False
         latest = pointer["latest_valid_from"]
         if latest is not None and run_times[0] <= latest:
@@ -59,7 +68,7 @@ class SnapshotStore:
         publish_table(history.select(*h.HISTORY_COLUMNS), f"{self.dir}/{state}")
         stored = read_table(self.spark, f"{self.dir}/{state}", h.HISTORY_SCHEMA, h.HISTORY_COLUMNS)
         newest = stored.agg(F.max("valid_from").alias("m")).first()["m"]
-        pointer = {"state": state, "applied": pointer["applied"] + run_times,
+        pointer = {"state": state, "applied": applied | runs,
                    "latest_valid_from": str(newest) if newest is not None else latest}
         storage.write_text(self.spark, f"{self.dir}/_CURRENT", json.dumps(pointer))
         return True

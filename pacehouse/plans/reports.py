@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pacehouse.operators import feed_audit, reports
+from pacehouse.operators.quality import check_spend_within_budget
 from pacehouse.plans.sql_text import exact_round_sql, with_models
 from pacehouse.plans.warehouse import Models
 
@@ -302,23 +303,38 @@ def restatement_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 RESTATEMENT_IMPACT_SQL = with_models("""
 SELECT campaign_key, CAST(date_trunc('month', event_date) AS DATE) AS month_start, count(*) AS campaign_days,
-       count(*) FILTER (WHERE first_spend IS DISTINCT FROM last_spend) AS restated_days,
-       CAST(sum(first_spend) AS DECIMAL(18,2)) AS first_spend_gbp,
-       CAST(sum(last_spend) AS DECIMAL(18,2)) AS last_spend_gbp,
-       CAST(CAST(sum(last_spend) AS DECIMAL(18,2)) - CAST(sum(first_spend) AS DECIMAL(18,2)) AS DECIMAL(18,2))
-           AS change_gbp
-FROM (SELECT ad_spend_key, campaign_key, event_date,
+       count(*) FILTER (WHERE NOT separate AND first_spend IS DISTINCT FROM last_spend) AS restated_days,
+       CAST(sum(first_spend) FILTER (WHERE NOT separate) AS DECIMAL(18,2)) AS first_spend_gbp,
+       CAST(sum(last_spend) FILTER (WHERE NOT separate) AS DECIMAL(18,2)) AS last_spend_gbp,
+       count(*) FILTER (WHERE separate) AS separate_days,
+       CAST(sum(all_spend) FILTER (WHERE separate) AS DECIMAL(18,2)) AS separate_spend_gbp,
+       CAST(CAST(sum(last_spend) FILTER (WHERE NOT separate) AS DECIMAL(18,2))
+            - CAST(sum(first_spend) FILTER (WHERE NOT separate) AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS change_gbp
+FROM (SELECT campaign_key, event_date, max(at_once) > 1 AS separate, sum(spend_gbp) AS all_spend,
              sum(spend_gbp) FILTER (WHERE loaded_at = f) AS first_spend,
              sum(spend_gbp) FILTER (WHERE loaded_at = l) AS last_spend
       FROM (SELECT *, min(loaded_at) OVER (PARTITION BY ad_spend_key) AS f,
-                   max(loaded_at) OVER (PARTITION BY ad_spend_key) AS l
+                   max(loaded_at) OVER (PARTITION BY ad_spend_key) AS l,
+                   count(*) OVER (PARTITION BY ad_spend_key, loaded_at) AS at_once
             FROM (SELECT DISTINCT ad_spend_key, campaign_key, event_date, impressions, clicks, conversions,
                                   spend_gbp, loaded_at
                   FROM fct WHERE event_date IS NOT NULL AND loaded_at IS NOT NULL))
-      GROUP BY 1, 2, 3)
+      GROUP BY ad_spend_key, campaign_key, event_date)
 GROUP BY 1, 2""")
 
 
+def campaign_delivery_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign and flight day: delivery, spend and cumulative share of budget."""
+    m = Models(spark, base_dir)
+    return reports.campaign_delivery_calendar(m.fact, m.campaign_dim)
+
+
+def overspend_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaigns above 110 percent of budget, explained by pacing or by duplicated rows."""
+    m = Models(spark, base_dir)
+    return feed_audit.overspend_causes(m.fact, check_spend_within_budget(m.mart))
+
+
 def extract_budget_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaign across the monthly extracts: first and last booked budget and budget changes."""
     return feed_audit.extract_budget_drift(Models(spark, base_dir).feeds.extracts)

@@ -95,13 +95,14 @@ def channel_daily_aggregate(stream: DataFrame, raw_campaigns: DataFrame, max_lag
                             ) -> DataFrame:
     """Streaming daily spend per channel over rows landing 0 to `max_lag_days` days late.
 
-    The watermark trails the newest counted event date by `max_lag_days`, so a
-    day's state is dropped exactly when no counted row for it can still arrive.
+    A landing day may come in several batches, so the watermark trails the newest
+    counted event date by one day more than `max_lag_days`: a day's state is dropped
+    only when no counted row for it can still arrive.
     """
     fact = fct_ad_performance(stg_ad_spend(stream), stg_campaigns(raw_campaigns))
     counted = fact.where(F.col("load_lag_days").between(0, max_lag_days))
     timed = counted.withColumn("_event_ts", F.to_timestamp(F.col("event_date")))
-    return (timed.withWatermark("_event_ts", f"{max_lag_days} days")
+    return (timed.withWatermark("_event_ts", f"{max_lag_days + 1} days")
             .groupBy("channel_key", "_event_ts")
             .agg(F.count(F.lit(1)).alias("fact_rows"),
                  F.sum("impressions").alias("impressions"),

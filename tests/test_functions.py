@@ -69,15 +69,15 @@ def test_clean_status_trims_blanks_but_keeps_tabs(spark):
 
 def test_staged_campaign_unit_case(spark):
     raw = spark.createDataFrame(
-        [(1, "a", "x", 1, dt.date(2026, 1, 1), dt.date(2026, 1, 10), 10, " active "),
-         (2, "b", "y", 1, dt.date(2026, 2, 1), dt.date(2026, 2, 1), 10, "PAUSED"),
-         (3, "c", "z", 1, dt.date(2026, 2, 5), dt.date(2026, 2, 1), 10, None),
-         (4, "d", "z", 1, None, dt.date(2026, 2, 1), 10, "ACTIVE")],
+        [(71, "Harbour lights", "Tern", 9, dt.date(2027, 12, 30), dt.date(2028, 3, 1), 640, "draft\u2003"),
+         (72, "Leap day", "Tern", None, dt.date(2028, 2, 29), dt.date(2028, 2, 29), 0, "\u00a0On Hold"),
+         (73, None, "Wren", 9, dt.date(2027, 6, 8), dt.date(2027, 6, 4), None, None),
+         (74, "Open start", None, 3, None, dt.date(2027, 6, 4), 55, "Archived")],
         "campaign_id long, campaign_name string, client_name string, channel_id long, start_date date, "
         "end_date date, budget_gbp long, status string")
     got = {r.campaign_id: (r.campaign_status, r.flight_length_days)
            for r in stg_campaigns(raw).collect()}
-    assert got == {1: ("ACTIVE", 10), 2: ("PAUSED", 1), 3: (None, -3), 4: ("ACTIVE", None)}
+    assert got == {71: ("DRAFT", 63), 72: ("ON HOLD", 1), 73: (None, -3), 74: ("ARCHIVED", None)}
 
 
 def test_flight_length_and_date_key_and_lag(spark):
