@@ -94,7 +94,7 @@ def budget_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read()
 
 
-_OBS_SQL = f"""obs AS (
+HISTORY_CTES_SQL = f"""obs AS (
     SELECT DISTINCT campaign_id, campaign_name, client_name, budget_gbp,
            upper(trim(status, {STATUS_TRIM_SQL})) AS campaign_status, start_date, end_date,
            CAST(extract_date AS TIMESTAMP) AS as_of
@@ -122,7 +122,7 @@ snap AS (
 
 BUDGET_SNAPSHOT_HISTORY_SQL = with_models(
     "SELECT campaign_id, campaign_name, client_name, budget_gbp, campaign_status, start_date, end_date, "
-    "scd_id, updated_at, valid_from, valid_to FROM snap", _OBS_SQL)
+    "scd_id, updated_at, valid_from, valid_to FROM snap", HISTORY_CTES_SQL)
 
 
 def campaign_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def campaign_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 CAMPAIGN_STATE_AS_OF_SQL = with_models(
     "SELECT campaign_id, budget_gbp, campaign_status, end_date, valid_from FROM snap "
     "WHERE valid_from <= TIMESTAMP '2026-07-01 00:00:00' "
-    "AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-07-01 00:00:00')", _OBS_SQL)
+    "AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-07-01 00:00:00')", HISTORY_CTES_SQL)
 
 
 def budget_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ SELECT campaign_id, valid_from AS changed_at, ob AS old_budget_gbp, budget_gbp A
 FROM (SELECT *, lag(budget_gbp) OVER w AS ob, lag(campaign_status) OVER w AS os, lag(end_date) OVER w AS oe,
              lag(valid_from) OVER w AS pf
       FROM snap WINDOW w AS (PARTITION BY campaign_id ORDER BY valid_from))
-WHERE pf IS NOT NULL""", _OBS_SQL)
+WHERE pf IS NOT NULL""", HISTORY_CTES_SQL)
 
 
 def budget_in_effect_spend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,4 +162,4 @@ SELECT f.ad_spend_key, f.campaign_key, f.event_date, f.spend_gbp, s.budget_gbp A
 FROM fct f LEFT JOIN snap s ON s.campaign_id = f.campaign_key
      AND s.valid_from <= CAST(f.event_date AS TIMESTAMP)
      AND (s.valid_to IS NULL OR s.valid_to > CAST(f.event_date AS TIMESTAMP))
-WHERE f.event_date IS NOT NULL""", _OBS_SQL)
+WHERE f.event_date IS NOT NULL""", HISTORY_CTES_SQL)
