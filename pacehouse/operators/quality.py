@@ -127,6 +127,21 @@ def counted_checks(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
     return _long_form(agg, names)
 
 
+def keyed_checks(df: DataFrame, key: str, unique_name: str, conditions: dict[str, Column]) -> DataFrame:
+    """Count repeated values of `key` and the rows meeting each condition in one pass over `df`.
+
+    Rows are first counted per key, so the row conditions ride along with the one
+    shuffle that the uniqueness check needs. NULL keys are not repeats of each other.
+    """
+    counted = [f"_c{i + 1}" for i in range(len(conditions))]
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.coalesce(c, F.lit(False))).alias(a) for a, c in zip(counted, conditions.values())])
+    totals = per_key.agg(F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_c0"),
+                         *[F.coalesce(F.sum(a), F.lit(0)).alias(a) for a in counted])
+    return _long_form(totals, [unique_name, *conditions])
+
+
 def distinct_outside(column: str, values: list[str]) -> Column:
     """Aggregate: number of distinct non-NULL values of `column` outside `values`."""
     c = F.col(column)

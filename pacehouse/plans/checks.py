@@ -49,7 +49,8 @@ def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
     Row-level checks of a table (not-null, relationships, business rules,
     accepted values) share one pass over it: parents are attached with
     left joins on de-duplicated keys and every condition is counted in the
-    same aggregate. Each unique check is one grouped count.
+    same aggregate. The spend feed, the fact and the mart, which all stem from
+    the largest table, are read once each, their unique check included.
     """
     parts = []
     for df, table, column in [
@@ -57,12 +58,9 @@ def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
         (t.raw_campaigns, "media_campaigns", "campaign_id"),
         (t.staged_channels, "staged_channels", "channel_id"),
         (t.staged_campaigns, "staged_campaigns", "campaign_id"),
-        (t.staged_spend, "staged_ad_spend", "ad_spend_key"),
         (t.date_dim, "date_dimension", "date_key"),
         (t.channel_dim, "channel_dimension", "channel_key"),
         (t.campaign_dim, "campaign_dimension", "campaign_key"),
-        (t.fact, "ad_performance_fact", "ad_spend_key"),
-        (t.mart, "campaign_pacing_mart", "campaign_key"),
     ]:
         parts.append(q.unique_count(df, f"unique:{table}.{column}", column))
 
@@ -94,7 +92,7 @@ def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
     # Spend: the raw feed and its staged rows are one to one, so one pass counts both.
     spend = q.with_parent_flag(t.staged_spend, "campaign_id", t.staged_campaigns, "campaign_id",
                                "_no_campaign")
-    parts.append(q.counted_checks(spend, dict([
+    parts.append(q.keyed_checks(spend, "ad_spend_key", "unique:staged_ad_spend.ad_spend_key", dict([
         ("not_null:ad_spend_daily.event_date", F.col("event_date").isNull()),
         ("not_null:ad_spend_daily.campaign_id", F.col("campaign_id").isNull()),
         _not_null("staged_ad_spend", "ad_spend_key"), _not_null("staged_ad_spend", "campaign_id"),
@@ -108,7 +106,7 @@ def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
     for m in ("impressions", "clicks", "conversions", "spend_gbp"):
         c = F.coalesce(F.col(m) < 0, F.lit(False))
         negative = c if negative is None else negative | c
-    parts.append(q.counted_checks(fact, dict([
+    parts.append(q.keyed_checks(fact, "ad_spend_key", "unique:ad_performance_fact.ad_spend_key", dict([
         _not_null("ad_performance_fact", "ad_spend_key"), _not_null("ad_performance_fact", "campaign_key"),
         _not_null("ad_performance_fact", "spend_gbp"),
         ("relationships:ad_performance_fact.campaign_key", F.col("_no_campaign")),
@@ -116,7 +114,7 @@ def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
         ("check_clicks_within_impressions", F.col("clicks") > F.col("impressions")),
         ("check_non_negative_metrics", negative)])))
 
-    parts.append(q.counted_checks(t.mart, dict([
+    parts.append(q.keyed_checks(t.mart, "campaign_key", "unique:campaign_pacing_mart.campaign_key", dict([
         _not_null("campaign_pacing_mart", "campaign_key"),
         ("check_spend_within_budget", F.col("budget_spent_pct") > 110)])))
     return parts

@@ -166,6 +166,8 @@ ALERT_STATE_SCHEMA = T.StructType([
     T.StructField("campaign_id", T.LongType()),
     T.StructField("total_pence", T.LongType()),
     T.StructField("crossed", T.IntegerType()),
+    T.StructField("last_loaded_at", T.TimestampNTZType()),
+    T.StructField("crossed_last", T.IntegerType()),
     T.StructField("bucket", T.IntegerType()),
 ])
 STATE_BUCKETS = 64
@@ -177,18 +179,25 @@ def pacing_alert_step(batch: DataFrame, budgets: DataFrame, state: DataFrame) ->
     The batch is first reduced to one row per (campaign, landing time), so a
     campaign with many rows is combined map-side; a running total over those
     few rows per campaign, started from the stored total, finds the first
-    landing time at or above each threshold not crossed before.
+    landing time at or above each threshold not crossed before. Where the batch
+    goes on with the landing time that the last one ended in, thresholds crossed at
+    that time are judged again, and the new alert replaces the earlier one.
     """
     rows = batch.where(F.col("campaign_id").isNotNull() & F.col("loaded_at").isNotNull())
     per_time = (rows.groupBy("campaign_id", "loaded_at")
                 .agg(F.sum(F.coalesce(F.col("spend_pence"), F.lit(0))).alias("_amount"))
                 .join(budgets, "campaign_id"))
-    prior = state.select("campaign_id", F.col("total_pence").alias("_prior"), F.col("crossed").alias("_crossed"))
-    w = Window.partitionBy("campaign_id").orderBy("loaded_at").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    prior = state.select("campaign_id", F.col("total_pence").alias("_prior"), F.col("crossed").alias("_crossed"),
+                         F.col("last_loaded_at").alias("_last"), F.col("crossed_last").alias("_crossed_last"))
+    campaign = Window.partitionBy("campaign_id")
+    w = campaign.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The bits of the thresholds that were crossed before the batch's first landing time.
+    settled = F.when(F.min("loaded_at").over(campaign) == F.col("_last"),
+                     F.col("_crossed").bitwiseXOR(F.col("_crossed_last"))).otherwise(F.col("_crossed"))
     running = per_time.join(prior, "campaign_id", "left").select(
         "campaign_id", "loaded_at", "budget_gbp",
-        F.coalesce(F.col("_crossed"), F.lit(0)).alias("_crossed"),
+        F.coalesce(settled, F.lit(0)).alias("_crossed"),
+        F.max("loaded_at").over(campaign).alias("_newest"),
         (F.coalesce(F.col("_prior"), F.lit(0)) + F.sum("_amount").over(w)).alias("_total"))
     alert_parts = []
     for i, p in enumerate(ALERT_THRESHOLDS):
@@ -206,10 +215,14 @@ def pacing_alert_step(batch: DataFrame, budgets: DataFrame, state: DataFrame) ->
     for i, p in enumerate(ALERT_THRESHOLDS):
         bits = bits.bitwiseOR(F.when(F.col("_total") * 100 >= F.col("budget_gbp") * (p * 100), 1 << i)
                               .otherwise(0))
-    new_state = running.groupBy("campaign_id").agg(
-        F.max_by("_total", "loaded_at").alias("total_pence"),
-        F.first("_crossed").alias("_crossed"), F.bit_or(bits).alias("_bits")).select(
-        "campaign_id", "total_pence", F.col("_crossed").bitwiseOR(F.col("_bits")).cast("int").alias("crossed"),
+    before = F.when(F.col("loaded_at") < F.col("_newest"), bits).otherwise(0)
+    reached = running.groupBy("campaign_id").agg(
+        F.max_by("_total", "loaded_at").alias("total_pence"), F.max("loaded_at").alias("last_loaded_at"),
+        F.bit_or(F.col("_crossed").bitwiseOR(before)).alias("_before"),
+        F.bit_or(F.col("_crossed").bitwiseOR(bits)).cast("int").alias("crossed"))
+    new_state = reached.select(
+        "campaign_id", "total_pence", "crossed", "last_loaded_at",
+        F.col("crossed").bitwiseXOR(F.col("_before")).cast("int").alias("crossed_last"),
         F.pmod(F.xxhash64("campaign_id"), F.lit(STATE_BUCKETS)).cast("int").alias("bucket"))
     return alerts.select(*[f.name for f in ALERT_SCHEMA.fields]), new_state
 
@@ -246,9 +259,11 @@ def stream_pacing_alerts(spark: SparkSession, stream: DataFrame, raw_campaigns:
 
 
 def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Alerts written by stream_pacing_alerts."""
+    """Alerts written by stream_pacing_alerts: the latest of each campaign and threshold."""
     full = T.StructType(ALERT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return read_or_empty(spark, table_path, full).select(*[f.name for f in ALERT_SCHEMA.fields])
+    names = [f.name for f in ALERT_SCHEMA.fields]
+    return (read_or_empty(spark, table_path, full).groupBy("campaign_id", "threshold_pct")
+            .agg(F.max_by(F.struct(*names), "batch_id").alias("alert")).select("alert.*"))
 
 
 # -- landed CSV files -------------------------------------------------------

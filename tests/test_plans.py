@@ -23,6 +23,12 @@ def test_core_models_run_without_python(spark, small_dir):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_quality_report_reads_the_spend_feed_once_for_each_table_built_from_it(spark, small_dir):
+    plan = _plan(quality_report(warehouse_checks(CheckedTables.of(Models(spark, small_dir)))))
+    scans = [line for line in plan.split("\n") if "ad_spend_daily.parquet" in line]
+    assert len(scans) == 3  # the staged feed, the fact and the mart
+
+
 def test_date_filter_is_pushed_to_the_spend_scan(spark, small_dir):
     m = Models(spark, small_dir)
     plan = _plan(m.fact.where(F.col("event_date") >= F.lit(dt.date(2026, 12, 1))))

@@ -115,6 +115,26 @@ def test_pacing_alerts_fire_once_per_threshold(spark, feed, tmp_path):
     assert got == expected and len(got) > 0
 
 
+def test_pacing_alerts_hold_the_whole_amount_of_a_landing_time_split_over_batches(spark, tmp_path):
+    first, second = dt.datetime(2026, 5, 1, 4), dt.datetime(2026, 5, 2, 4)
+    day = dt.date(2026, 4, 30)
+    # Campaign 1 (budget 100) passes 80 % and then 100 % at the same landing time, in two batches.
+    batches = [[(day, 1, 5, 1, 0, 5000, first), (day, 2, 5, 1, 0, 9000, first)],
+               [(day, 1, 5, 1, 0, 3500, second)],
+               [(day, 1, 5, 1, 0, 2000, second), (day, 2, 5, 1, 0, 500, second)]]
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    rows = [(n, *row) for n, batch in enumerate(batches) for row in batch]
+    spend = spark.createDataFrame(
+        rows, "part int, event_date date, campaign_id long, impressions long, clicks long, "
+              "conversions long, spend_pence long, loaded_at timestamp_ntz")
+    _land(spend, landing, "part")
+    campaigns = spark.createDataFrame([(1, 100), (2, 100)], "campaign_id long, budget_gbp long")
+    ss.stream_pacing_alerts(spark, _stream(spark, landing, 1), campaigns, f"{work}/alerts", work)
+    got = sorted((r.campaign_id, r.threshold_pct, r.crossed_at, int(r.cumulative_spend_gbp * 100))
+                 for r in ss.read_alerts(spark, f"{work}/alerts").collect())
+    assert got == [(1, 80, second, 10500), (1, 100, second, 10500), (2, 80, first, 9000)]
+
+
 def test_csv_ingest_equals_the_batch_load(spark, small_dir, tmp_path):
     lines = Feeds(spark, small_dir).file_lines
     landing = _land(lines.withColumn("landed_file", F.sha1("file_name")), str(tmp_path / "files"),
