@@ -30,6 +30,8 @@ CLASSES = 48
 SWEEPS = 8
 # Words whose counts every task holds; the counts of all others are joined in.
 COMMON_WORDS = 200_000
+# Longer words are joined in too, however frequent, which bounds what a task holds.
+COMMON_WORD_BYTES = 64
 # Added to each count: of a word, and of one further word that stands for all unseen ones.
 SMOOTHING = 0.1
 # Share of a transition's chance that comes from the next class alone.
@@ -214,7 +216,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     ends = learnt.count()
     distinct, known_words = vocabulary.agg(F.count(F.lit(1)), F.sum("n")).first()
     total = ends + (known_words or 0)
-    lexicon = Lexicon.of(vocabulary.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect())
+    short = vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+    lexicon = Lexicon.of(short.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect())
 
     pairs = count_transitions(learnt, lexicon)
     member = exchange_classes(pairs)

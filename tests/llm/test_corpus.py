@@ -165,6 +165,18 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark, medium_dir):
         assert abs(row.base_score - want) < 1e-6 * max(1, abs(want))
 
 
+def test_very_long_words_count_like_any_other(spark):
+    texts = ["a b " + "x" * 5000, "x" * 5000 + " A", None]
+    found = class_model.score_texts(documents(spark, texts), F.lit(True)).collect()
+    counts, total, distinct = {"a": 2, "b": 1, "x" * 5000: 2, "end": 3}, 8, 4
+    for row in found:
+        tokens = [*(texts[row["doc_id"]] or "").lower().split(), "end"]
+        expected = sum(np.log10((counts[t] + 0.1) / (total + 0.1 * (distinct + 1))) for t in tokens)
+        assert np.isclose(row["base_score"], expected) and np.isfinite(row["score"])
+        assert row["n_tokens"] == row["n_known"] == len(tokens) and row["train_tokens"] == total
+    assert len(found) == len(texts)
+
+
 def test_class_chances_sum_to_one():
     pairs = np.random.default_rng(1).poisson(0.01, (class_model.UNITS,) * 2).astype(float)
     member = class_model.exchange_classes(pairs, sweeps=1)
