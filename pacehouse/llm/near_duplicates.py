@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.llm.common import per_text, read_table, slices, stored, without_ids
@@ -25,6 +25,8 @@ LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 SIGNATURE = BANDS * ROWS
 GOLDEN = 0x9E3779B97F4A7C15
+# Texts, and bytes of text, that are compared with as many others at a time.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 8 << 20
 
 
 def shingles(text: str) -> list[bytes]:
@@ -163,11 +165,9 @@ def centres_of(members: DataFrame) -> DataFrame:
 def similar_links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links (id, centre) that join similar texts among the (band, key, id, fame) `members`.
 
-    In each bucket all members are compared with one centre, the member of most fame, so the
-    work grows with the members and not with their pairs. Where classes then still differ from
-    the centre's, the most famous member of these becomes a second centre, with which all
-    members of other classes are compared. As similar texts share several buckets, most of
-    them with centres of their own, a link is rarely left untried.
+    In each bucket all members are first compared with one centre, the member of most fame,
+    which joins most of them. Members of other classes than the centre's are then compared
+    with the whole bucket, so every similar pair that shares a bucket ends up in one class.
     """
     centres = stored(centres_of(members), "centres")
     around = members.join(centres, ["band", "key"]).where(F.col("id") != F.col("centre"))
@@ -176,13 +176,85 @@ def similar_links(members: DataFrame, texts: DataFrame, least: float) -> DataFra
     classed = stored(members.join(components(first), "id", "left").withColumn(
         "class", F.coalesce("class", "id")), "classed")
     main = classed.join(centres, ["band", "key"]).where(F.col("id") == F.col("centre")).select(
-        "band", "key", F.col("class").alias("main"))
-    apart = centres_of(classed.join(main, ["band", "key"]).where(F.col("class") != F.col("main")))
-    own = classed.select("band", "key", F.col("id").alias("centre"), F.col("class").alias("own"))
-    around = classed.join(apart.join(own, ["band", "key", "centre"]), ["band", "key"]).where(
-        F.col("class") != F.col("own"))
-    pairs = around.select("id", "centre").distinct()
-    return first.union(stored(verified(pairs, texts, least), "similar"))
+        "band", "key", "centre", F.col("class").alias("main"))
+    rest = classed.join(main, ["band", "key"]).where(F.col("id") != F.col("centre")).select(
+        "band", "key", "id", "class", (F.col("class") != F.col("main")).alias("apart"))
+    return first.union(stored(links_between_classes(rest, texts, least), "similar"))
+
+
+def bag_hashes(text: str) -> bytes:
+    """The multiset of shingles as 64-bit numbers, with one of its own for each repeat."""
+    seen: Counter = Counter()
+    hashes = []
+    for shingle in shingles(text):
+        hashes.append(xxhash.xxh3_64_intdigest(shingle, seen[shingle]))
+        seen[shingle] += 1
+    return np.array(hashes, np.uint64).tobytes()
+
+
+def joining_pairs(bags: list[bytes], classes: list, apart: list[bool],
+                  least: float) -> Iterator[tuple[int, int]]:
+    """Positions of similar texts that join different classes, one pair for each two joined.
+
+    Texts that are `apart` are compared with all others.
+    """
+    sizes = np.array([len(bag) // 8 for bag in bags])
+    starts = np.cumsum(sizes) - sizes
+    elements = np.unique(np.frombuffer(b"".join(bags), np.uint64), return_inverse=True)[1]
+    codes = {name: code for code, name in enumerate(dict.fromkeys(classes))}
+    joined = np.array([codes[name] for name in classes])
+    held = np.zeros(len(elements), bool)
+    for one in np.flatnonzero(apart).tolist():
+        own = elements[starts[one]:starts[one] + sizes[one]]
+        held[own] = True
+        both = np.add.reduceat(held[elements], starts, dtype=np.int64)
+        held[own] = False
+        near = np.flatnonzero((both / (sizes + sizes[one] - both) >= least)
+                              & (joined != joined[one]))
+        found, at = np.unique(joined[near], return_index=True)
+        yield from ((one, other) for other in near[at].tolist())
+        joined[np.isin(joined, found)] = joined[one]
+
+
+def links_between_classes(rest: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between similar (band, key, id, class, apart) members of different classes.
+
+    Large buckets are cut into blocks of bounded size: each piece of the members that are apart
+    meets each piece of all members.
+    """
+    def pieces(there: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(there) / BLOCK_TEXTS),
+                          F.ceil(F.sum(F.when(there, F.col("bytes"))) / BLOCK_BYTES))
+
+    sizes = texts.select("id", F.octet_length("text").alias("bytes"))
+    mixed = rest.join(sizes, "id").groupBy("band", "key").agg(
+        pieces(F.col("apart")).alias("lefts"), pieces(F.lit(True)).alias("rights"),
+        F.min("class").alias("one"), F.max("class").alias("other")).where("one != other")
+    cut = stored(rest.join(mixed.drop("one", "other"), ["band", "key"]), "mixed-buckets")
+    kind = texts.schema["id"].dataType.simpleString()
+    bags = stored(per_text(texts.join(cut, "id", "left_semi").select("id", "text"),
+                           lambda key, text: [(key, bag_hashes(text))],
+                           f"id {kind}, bag binary"), "bags")
+
+    own, every = F.xxhash64("id"), "explode(sequence(0L, {} - 1))"
+    left = cut.where("apart").select(
+        "band", "key", "id", "class", "apart", F.pmod(own, "lefts").alias("left"),
+        F.expr(every.format("rights")).alias("right"))
+    # In a bucket of one block, the members that are apart are there already.
+    right = cut.where("not apart or lefts * rights > 1").select(
+        "band", "key", "id", "class", F.lit(False).alias("apart"),
+        F.expr(every.format("lefts")).alias("left"), F.pmod(own, "rights").alias("right"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, classes, apart, found = (block[name].to_pylist()
+                                      for name in ("id", "class", "apart", "bag"))
+        pairs = list(joining_pairs(found, classes, apart, least))
+        return pa.table({"id": pa.array([ids[one] for one, _ in pairs], block["id"].type),
+                         "centre": pa.array([ids[other] for _, other in pairs],
+                                            block["id"].type)})
+
+    return left.union(right).join(bags, "id").groupBy("band", "key", "left", "right").applyInArrow(
+        compare, f"id {kind}, centre {kind}").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY,

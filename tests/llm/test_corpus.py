@@ -112,6 +112,18 @@ def test_near_duplicates_against_all_pairs(spark):
     assert kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("block", [2, 1000])
+def test_every_similar_pair_of_a_bucket_is_linked(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    texts = [" ".join(words(seed, 100)) for seed in (1, 2, 3, 4, 5)]
+    texts += [text + " more" for text in texts[2:]]
+    members = spark.createDataFrame([(0, 0, n, 9 - n) for n in range(len(texts))],
+                                    "band int, key long, id long, fame long")
+    rows = documents(spark, texts).withColumnRenamed("doc_id", "id")
+    links = near_duplicates.similar_links(members, rows, 0.8).collect()
+    assert {frozenset(link) for link in links} == {frozenset(p) for p in ((2, 5), (3, 6), (4, 7))}
+
+
 def test_no_documents(spark, empty):
     items = spark.createDataFrame([(1, " ".join(words(1, 20)))], "item_id long, text string")
     assert near_duplicates.near_duplicate_classes(empty).isEmpty()
