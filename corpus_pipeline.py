@@ -14,7 +14,7 @@ from pacehouse.llm.tokens import vocabulary_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or consist of page furniture."""
+    """Drop documents that are short, repetitive or page furniture, and such lines in others."""
     return quality.well_formed(docs)
 
 

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.llm.common import per_text, read_table, without_ids
+from pacehouse.llm.common import per_text, read_table, slices
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 # Share of its words that a document may lose to the line rules.
 MOST_LOST = 0.5
+# Where `judged` gives the verdict.
+KEPT = 6
 
 SENTENCE_END = re.compile(r"""[.!?;:…。！？]["'”’»)\]]*(?:\s|$)""")
 # Phrases of page furniture, not of content.
@@ -61,6 +64,25 @@ def repeated_words(words: list[bytes]) -> int:
     return count
 
 
+def judged(text: str) -> tuple:
+    """The figures, verdict and clean text that `clean_documents` gives for one text."""
+    raw = text.encode()
+    words = raw.split()
+    lines = text.split("\n")
+    blank = sum(map(text.count, " \t\n\v\f\r"))
+    with_word = [line for line in lines if line.strip(" \t\v\f\r")]
+    repeated = repeated_words(words)
+    failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
+    lowered = text.lower()
+    phrases = [p for p in BOILERPLATE if p in lowered]
+    passed = [line for line in with_word if not line_fails(line, phrases)]
+    left = sum(len(line.encode().split()) for line in passed)
+    return (len(words), len(text) - blank, sum(map(text.count, SYMBOLS)),
+            len(with_word) - len(set(with_word)), repeated, failed,
+            not failed and left >= (1 - MOST_LOST) * len(words), len(words) - left,
+            "\n".join(passed))
+
+
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Word and line figures of every text, its clean text, and whether to keep it.
 
@@ -71,35 +93,28 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are separated by ASCII white space. One row per input row; other columns are
     not read.
     """
-    def judge(key, text):
-        raw = text.encode()
-        words = raw.split()
-        lines = text.split("\n")
-        blank = sum(map(text.count, " \t\n\v\f\r"))
-        with_word = [line for line in lines if line.strip(" \t\v\f\r")]
-        repeated = repeated_words(words)
-        failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
-        lowered = text.lower()
-        phrases = [p for p in BOILERPLATE if p in lowered]
-        passed = [line for line in with_word if not line_fails(line, phrases)]
-        left = sum(len(line.encode().split()) for line in passed)
-        yield (key, len(words), len(text) - blank, sum(map(text.count, SYMBOLS)),
-               len(with_word) - len(set(with_word)), repeated, failed,
-               not failed and left >= (1 - MOST_LOST) * len(words), len(words) - left,
-               "\n".join(passed))
-
     texts = docs.select(F.col(id_col).alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return per_text(texts, judge,
+    return per_text(texts, lambda key, text: [(key, *judged(text))],
                     f"doc_id {id_type}, n_words long, word_chars long, n_symbols long, "
                     "n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, "
                     "n_lost_words long, clean_text string")
 
 
 def well_formed(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns and texts as they are."""
-    return without_ids(docs, clean_documents(docs).where(~F.col("kept")))
+    """The documents that pass, with their clean text and all other columns as they are."""
+    place = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, place):
+                found = [judged(text or "") for text in part.column(place).to_pylist()]
+                texts = pa.array([row[-1] for row in found], part.schema.field(place).type)
+                kept = pa.array([row[KEPT] for row in found], pa.bool_())
+                yield part.set_column(place, part.schema.field(place), texts).filter(kept)
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

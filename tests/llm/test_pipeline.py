@@ -1,6 +1,9 @@
 """The corpus pipeline as a whole."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from pacehouse.llm import quality
 from pacehouse.llm.common import read_table, stored
 
 
@@ -10,6 +13,10 @@ def test_each_stage_keeps_whole_documents(spark, small_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, small_dir)
         assert kept.columns == docs.columns
+        if name == "quality_rules":
+            clean = quality.clean_documents(docs).select("doc_id", "clean_text")
+            given = set(docs.join(clean, "doc_id").withColumn("text", F.col("clean_text")).select(
+                docs.columns).collect())
         docs = stored(kept, name)
         assert set(docs.collect()) <= given
     assert 0.5 * len(given) < docs.count() < len(given)
