@@ -25,6 +25,8 @@ LEAST_ITEM_WORDS = 8
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 # Share of the item's own best score from which a document holds a copy of it.
 LEAST_SCORE = 0.5
+# Score from which a document holds a copy, however small a share of a long item it is.
+LONG_COPY = 30.0
 # Characters of benchmark text that are sent to the executors at a time.
 BLOCK_CHARS = 4_000_000
 
@@ -97,17 +99,18 @@ def passages(codes: np.ndarray, items: Items) -> Iterator[tuple[int, float, int,
     for item, blocks in starts.items():
         words = items.words[item]
         size, step = len(words), max(1, len(words) // 2)
+        least = min(LEAST_SCORE * MATCH * size, LONG_COPY)
         best = (0.0, 0, 0)
         for block in blocks:
             first = max(0, (block - 1) * step)
             text = codes[first:(block + 2) * step + size]
-            if np.isin(text, words).sum() < LEAST_SCORE * size:
+            if np.isin(text, words).sum() * MATCH < least:
                 continue
             score, end = align(words, text)
             if score > best[0]:
                 back, length = align(words[::-1], text[:end][::-1])
                 best = (score, first + end - length, first + end)
-        if best[0] >= LEAST_SCORE * MATCH * size:
+        if best[0] >= least:
             yield item, best[0] / (MATCH * size), *best[1:]
 
 
@@ -135,7 +138,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """One row for each document and benchmark item of which it holds a copy.
 
-    `score` is 1 for a literal copy and falls with each word changed, added or left out;
+    `score` is 1 for a literal copy and falls with each word changed, added or left out; a long
+    excerpt of a long item counts whatever its score;
     `first_word` and `end_word` place the copy among the document's words. Texts that hold
     no copy give no row, nor do NULL texts, items without text, and items of under
     LEAST_ITEM_WORDS words. Items go to the executors in blocks of bounded size, each

@@ -149,6 +149,20 @@ def test_leaks_are_found_when_edited_and_clean_texts_left_alone(spark):
     assert sorted(r["doc_id"] for r in clean.collect()) == [2, 3, 4, 5]
 
 
+def test_long_excerpts_of_long_items_are_copies():
+    passage = words(4, 300)
+    items = decontamination.Items([("passage", " ".join(passage))])
+    items.choose_seeds(np.full(len(items.numbers), 1e-4))
+
+    def found(copied):
+        text = " ".join(words(5, 50) + passage[100:100 + copied] + words(6, 50))
+        codes = items.encode(decontamination.plain_words(text))
+        return [place[2:] for place in decontamination.passages(codes, items)]
+
+    assert found(140) == [(50, 190)]
+    assert found(20) == []
+
+
 def test_alignment_by_hand():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 8, 3, 4, 9])
     assert decontamination.align(item, text) == (3.5, 6)
