@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -19,7 +20,7 @@ SEED_WORDS = 3
 RARE_ODDS = 1e7
 # Each item keeps at least so many of its rarest seeds.
 LEAST_SEEDS = 5
-# Items with fewer words than this are everyday phrases, not passages.
+# Items with fewer words than this count only if copied literally and whole.
 LEAST_ITEM_WORDS = 8
 # Alignment: what a word that agrees, differs, or is missing adds.
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
@@ -30,26 +31,53 @@ LONG_COPY = 30.0
 # Characters of benchmark text that are sent to the executors at a time.
 BLOCK_CHARS = 4_000_000
 
+# Characters of scripts that put no blanks between words, and their punctuation.
+SOLID = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u31f0-\u31ff"
+                   "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+MARKS = re.compile("[\u3001-\u3003\u3008-\u301f\uff01-\uff0f\uff1a-\uff20\uff5b-\uff65]")
+
+
+def split_words(text: str) -> list[bytes]:
+    """Plain words; in scripts without blanks, each character is a word."""
+    if not text.isascii():
+        text = SOLID.sub(r" \g<0> ", MARKS.sub(" ", text))
+    return plain_words(text)
+
+
+def is_short(words: list[bytes]) -> bool:
+    """Whether an item is short; two characters of a script without blanks make one word."""
+    single = sum(SOLID.fullmatch(word.decode()) is not None for word in words)
+    return len(words) - single // 2 < LEAST_ITEM_WORDS
+
 
 class Items:
     """Benchmark items as word numbers; number -1 stands for every word they lack."""
 
     def __init__(self, rows: list[tuple]):
-        split = {key: plain_words(text) for key, text in rows}
-        split = {key: words for key, words in split.items() if len(words) >= LEAST_ITEM_WORDS}
+        split = {key: split_words(text) for key, text in rows}
+        short = {key: words for key, words in split.items() if words and is_short(words)}
         self.numbers = {w: n for n, w in enumerate(dict.fromkeys(
             w for words in split.values() for w in words))}
-        self.keys = list(split)
-        self.words = [self.encode(words) for words in split.values()]
+        long = {key: words for key, words in split.items() if words and key not in short}
+        self.keys = [*long, *short]
+        self.words = [self.encode(words) for words in long.values()]
+        # Short items by their number of words and then by their word numbers.
+        self.phrases: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for item, words in enumerate(short.values(), len(long)):
+            self.phrases[len(words)][self.encode(words).tobytes()].append(item)
+        self.phrases = {size: dict(known) for size, known in self.phrases.items()}
+        self.phrase_windows = {
+            size: np.concatenate([self.windows(np.frombuffer(codes, np.int64), size)
+                                  for codes in known]) for size, known in self.phrases.items()}
         self.seeds: np.ndarray = np.empty(0, np.int64)
         self.places: dict[int, list[tuple[int, int]]] = {}
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
 
-    def windows(self, codes: np.ndarray) -> np.ndarray:
-        """One number per run of SEED_WORDS words; -1 if it has a word no item has."""
-        parts = [codes[n:len(codes) - SEED_WORDS + 1 + n] for n in range(SEED_WORDS)]
+    def windows(self, codes: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
+        """One number per run of `size` words; -1 if it has a word no item has."""
+        parts = [codes[n:len(codes) - size + 1 + n] for n in range(size)]
         key = np.zeros(len(parts[0]), np.int64)
         for part in parts:
             key = key * (len(self.numbers) + 1) + part
@@ -83,8 +111,22 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def phrases(codes: np.ndarray, items: Items) -> Iterator[tuple[int, float, int, int]]:
+    """(item, score, first word, end word) of the first literal copy of each short item."""
+    for size, known in items.phrases.items():
+        if len(codes) < size:
+            continue
+        first: dict[int, int] = {}
+        hits = np.isin(items.windows(codes, size), items.phrase_windows[size])
+        for at in np.flatnonzero(hits).tolist():
+            for item in known.get(codes[at:at + size].tobytes(), ()):
+                first.setdefault(item, at)
+        yield from ((item, 1.0, at, at + size) for item, at in first.items())
+
+
 def passages(codes: np.ndarray, items: Items) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, first word, end word) of the best copy of each item in a text."""
+    yield from phrases(codes, items)
     if len(codes) < SEED_WORDS or not len(items.seeds):
         return
     windows = items.windows(codes)
@@ -121,7 +163,7 @@ def word_chances(texts: DataFrame, items: Items) -> np.ndarray:
         for batch in batches:
             for part in slices(batch, 1):
                 for text in part.column(1).to_pylist():
-                    counts += np.bincount(items.encode(plain_words(text)) + 1,
+                    counts += np.bincount(items.encode(split_words(text)) + 1,
                                           minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used - 1), pa.array(counts[used])],
@@ -141,8 +183,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     `score` is 1 for a literal copy and falls with each word changed, added or left out; a long
     excerpt of a long item counts whatever its score;
     `first_word` and `end_word` place the copy among the document's words. Texts that hold
-    no copy give no row, nor do NULL texts, items without text, and items of under
-    LEAST_ITEM_WORDS words. Items go to the executors in blocks of bounded size, each
+    no copy give no row, nor do NULL texts and items without words. Items of under
+    LEAST_ITEM_WORDS words count only if copied literally and whole. Items go to the executors in blocks of bounded size, each
     against all documents, so no document is shuffled whatever passages it shares.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(
@@ -159,7 +201,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         part = Items([((r["item_id"], n), r["text"]) for n, r in enumerate(rows.collect())])
-        if part.words:
+        if part.keys:
             found = found.unionByName(_scan(texts, part, schema))
     return found
 
@@ -168,7 +210,7 @@ def _scan(texts: DataFrame, items: Items, schema: str) -> DataFrame:
     items.choose_seeds(word_chances(texts, items))
 
     def search(key, text):
-        for item, *place in passages(items.encode(plain_words(text)), items):
+        for item, *place in passages(items.encode(split_words(text)), items):
             yield key, items.keys[item][0], *place
 
     return per_text(texts, search, schema)

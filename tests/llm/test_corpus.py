@@ -163,6 +163,16 @@ def test_long_excerpts_of_long_items_are_copies():
     assert found(20) == []
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    questions = ["Who wrote Hamlet?", "中国的首都是哪里？", "水の沸点は標準の気圧のもとで摂氏何度になりますか"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = documents(spark, [f"Quiz: {questions[0]} Nobody knows.", "Who wrote it? Hamlet?",
+                             f"问题：{questions[1]}北京。", "中国的首都很大。", f"問題。{questions[2]}。"])
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["score"]) for r in found} == {
+        (0, 0, 1.0), (2, 1, 1.0), (4, 2, 1.0)}
+
+
 def test_alignment_by_hand():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 8, 3, 4, 9])
     assert decontamination.align(item, text) == (3.5, 6)
