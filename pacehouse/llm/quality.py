@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ BOILERPLATE = (
 SEPARATORS = frozenset("|»›·•>")
 # A line of at least so many words needs a sentence end somewhere.
 LONG_LINE_WORDS = 12
+# So many menu entries in a row are navigation; fewer may be headings.
+MENU_LINES = 3
+# A longer line that starts in lower case may be wrapped prose.
+MENU_WORDS = 5
 
 
 def line_fails(line: str, phrases: Sequence[str] = BOILERPLATE) -> str | None:
@@ -50,6 +55,22 @@ def line_fails(line: str, phrases: Sequence[str] = BOILERPLATE) -> str | None:
     return None
 
 
+def menu_lines(lines: Sequence[str]) -> list[bool]:
+    """Whether each line stands in a run of short lines without a sentence end."""
+    found: list[bool] = []
+    for entry, run in groupby(lines, _like_menu_entry):
+        size = len(list(run))
+        found += [entry and size >= MENU_LINES] * size
+    return found
+
+
+def _like_menu_entry(line: str) -> bool:
+    words = line.split()
+    return (len(words) < LONG_LINE_WORDS and not SENTENCE_END.search(line)
+            and not line.rstrip().endswith((",", "，", "、"))
+            and (len(words) <= MENU_WORDS or not words[0][0].islower()))
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words that lie in a 3-word window found at least twice in the text."""
     windows = list(zip(words, words[1:], words[2:]))
@@ -75,7 +96,8 @@ def judged(text: str) -> tuple:
     failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
     lowered = text.lower()
     phrases = [p for p in BOILERPLATE if p in lowered]
-    passed = [line for line in with_word if not line_fails(line, phrases)]
+    passed = [line for line, menu in zip(with_word, menu_lines(with_word))
+              if not menu and not line_fails(line, phrases)]
     left = sum(len(line.encode().split()) for line in passed)
     return (len(words), len(text) - blank, sum(map(text.count, SYMBOLS)),
             len(with_word) - len(set(with_word)), repeated, failed,
@@ -87,7 +109,7 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Word and line figures of every text, its clean text, and whether to keep it.
 
     A document fails at once with under 50 words or if over half of its words lie in
-    repeated 3-word windows. Otherwise each line is put to the rules of `line_fails`, and
+    repeated 3-word windows. Otherwise each line is put to the rules of `line_fails` and `menu_lines`, and
     the document is rejected if over half of its words stood in lines that failed.
     `clean_text` holds the lines that passed. NULL counts as an empty text, which fails.
     Words are separated by ASCII white space. One row per input row; other columns are
