@@ -48,7 +48,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
             found.append(scrambled(key + np.uint64(size << 60)) >> np.uint64(48))
     features = np.sort(np.concatenate(found).astype(np.uint16), kind="stable")
     starts = np.flatnonzero(np.concatenate([[True], features[1:] != features[:-1]]))
-    return features[starts].astype(np.int32), np.diff(starts, append=len(features))
+    return features[starts], np.diff(starts, append=len(features))
 
 
 def document_counts(texts: DataFrame) -> tuple[int, np.ndarray]:
@@ -111,7 +111,7 @@ class Leader:
         return np.where(np.abs(pull) <= L1, 0, free / ((BETA + np.sqrt(square)) / ALPHA + L2))
 
     def learn(self, features: np.ndarray, values: np.ndarray, language: int) -> None:
-        rows, inputs = np.append(features, FEATURES), np.append(values, 1.0)
+        rows, inputs = np.append(features.astype(np.int64), FEATURES), np.append(values, 1.0)
         weights = self.weights(rows)
         wrong = chances(inputs @ weights)
         wrong[language] -= 1
@@ -124,7 +124,7 @@ class Leader:
 
 def unpacked(row) -> tuple[np.ndarray, np.ndarray]:
     """Features and values of a stored vector."""
-    return np.frombuffer(row["features"], np.int32), np.frombuffer(row["values"])
+    return np.frombuffer(row["features"], np.uint16), np.frombuffer(row["values"], np.float32)
 
 
 def fit(vectors: DataFrame, languages: int) -> np.ndarray:
@@ -134,6 +134,9 @@ def fit(vectors: DataFrame, languages: int) -> np.ndarray:
     common state is the mean of theirs.
     """
     common = Leader.fresh(languages)
+    # The bounded sample is dealt out once; a lost share is dealt again from the stored rows.
+    dealt = vectors.repartition(TASKS, "task").persist()
+    tasks = dealt.select("task").distinct().count()
     schema = "feature long, pull array<double>, square array<double>"
     for _ in range(ROUNDS):
         start = vectors.sparkSession.sparkContext.broadcast((common.pull, common.square))
@@ -146,13 +149,13 @@ def fit(vectors: DataFrame, languages: int) -> np.ndarray:
             return pa.table({"feature": changed, "pull": list(own.pull[changed]),
                              "square": list(own.square[changed])})
 
-        tasks = vectors.select("task").distinct().count()
-        found = vectors.groupBy("task").applyInArrow(learn, schema).toArrow()
+        found = dealt.groupBy("task").applyInArrow(learn, schema).toArrow()
         at = found["feature"].to_numpy()
         for name, state in (("pull", common.pull), ("square", common.square)):
             new = found[name].combine_chunks().flatten().to_numpy().reshape(len(at), languages)
             np.add.at(state, at, (new - start.value[name == "square"][at]) / tasks)
         start.unpersist()
+    dealt.unpersist()
     return common.weights()
 
 
@@ -209,7 +212,7 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "do
 
     def vector(key: tuple, text: str) -> Iterator[tuple]:
         features, values = vectors(text)
-        yield key["luck"], key["language"], features.tobytes(), values.tobytes()
+        yield key["luck"], key["language"], features.tobytes(), values.astype(np.float32).tobytes()
 
     sample = stored(per_text(
         chosen.select(F.struct("luck", "language"), "text"), vector,
