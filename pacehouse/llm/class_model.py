@@ -1,8 +1,8 @@
 """Brown class-based bigram model: texts scored by class transitions and word emissions.
 
-Common words are units of their own; the others are grouped into units by their ending.
-Exchange clustering puts the units into classes. A word's chance given the word before is
-then  P(class | class before) * P(unit | class) * P(word | unit).
+Exchange clustering puts every word with some uses into a class; rarer words share units by
+their ending, which have classes, too. A word's chance given the word before is then
+P(class | class before) * P(word | class).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +19,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from pacehouse.llm.common import read_table, slices, stored
+from pacehouse.llm.common import per_text, read_table, slices, stored
 
-# Unit 0 is the end of a text; then the most frequent words, then the endings.
-WORD_UNITS = 767
-ENDING_UNITS = 256
-UNITS = 1 + WORD_UNITS + ENDING_UNITS
-ENDING_BYTES = 2
 CLASSES = 48
-SWEEPS = 8
-# Words whose counts every task holds; the counts of all others are joined in.
-COMMON_WORDS = 200_000
+# Uses from which a word is clustered by itself.
+LEAST_USES = 20
+# Words that every task can hold. Beyond so many, the least count rises until they fit, and the
+# counts of the others are joined in.
+MOST_HELD = 2_000_000
 # Longer words are joined in too, however frequent, which bounds what a task holds.
-COMMON_WORD_BYTES = 64
+HELD_WORD_BYTES = 64
+ENDING_UNITS = 256
+ENDING_BYTES = 2
+# Classes start from exact clustering of the most frequent words and the endings of all others.
+FIRST_WORDS = 767
+FIRST_SWEEPS = 8
+# Sweeps over all words after that; and words whose counts one step of a task compares.
+SWEEPS = 3
+BLOCK_WORDS = 1024
+# Tokens counted at a time.
+HELD_TOKENS = 4_000_000
 # Added to each count: of a word, and of one further word that stands for all unseen ones.
 SMOOTHING = 0.1
 # Share of a transition's chance that comes from the next class alone.
@@ -45,8 +52,8 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def ending_unit(word: bytes) -> int:
-    return 1 + WORD_UNITS + zlib.crc32(word[-ENDING_BYTES:]) % ENDING_UNITS
+def ending_of(word: bytes) -> int:
+    return zlib.crc32(word[-ENDING_BYTES:]) % ENDING_UNITS
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[str | None]:
@@ -76,53 +83,99 @@ def count_words(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def least_uses(vocabulary: DataFrame) -> int:
+    """The smallest count, LEAST_USES at least, that no more than MOST_HELD words reach.
+
+    It comes from a histogram of the counts in steps of a tenth.
+    """
+    step = F.floor(F.log("n") / F.log(F.lit(1.1))).cast("int")
+    bars = vocabulary.where(F.col("n") >= LEAST_USES).groupBy(step.alias("step")).agg(
+        F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).orderBy(F.desc("step"))
+    least, held = None, 0
+    for bar in bars.collect():  # a few hundred rows at most
+        held += bar["words"]
+        if held > MOST_HELD:
+            break
+        least = bar["least"]
+    return LEAST_USES if held <= MOST_HELD else least or 1 << 62
+
+
 @dataclass
 class Lexicon:
-    """Counts and units of the common words, by their rank."""
+    """Codes of words: 0 ends a text, then come the held words, then the endings of the others."""
 
-    ranks: dict[bytes, int]
+    codes: dict[bytes, int]
     counts: np.ndarray
-    units: np.ndarray
 
     @classmethod
-    def of(cls, rows: list) -> "Lexicon":
-        words = [r["word"].encode() for r in rows]
-        return cls({w: n for n, w in enumerate(words)},
-                   np.array([r["n"] for r in rows], np.int64),
-                   np.array([1 + n if n < WORD_UNITS else ending_unit(w)
-                             for n, w in enumerate(words)], np.int64))
-
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The rank of each word, -1 if it isn't common, and its unit."""
-        ranks = np.fromiter(map(self.ranks.get, words, repeat(-1)), np.int64, len(words))
-        units = self.units[ranks] if len(self.units) else np.zeros(len(words), np.int64)
-        for at in np.flatnonzero(ranks < 0).tolist():
-            units[at] = ending_unit(words[at])
-        return ranks, units
-
-
-def count_transitions(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """How often each unit follows each other one; a text starts after an end."""
+    def of(cls, held: pa.Table) -> "Lexicon":
+        held = held.sort_by([("n", "descending"), ("word", "ascending")])
+        words = [word.encode() for word in held["word"].to_pylist()]
+        return cls({word: 1 + n for n, word in enumerate(words)},
+                   held["n"].to_numpy().astype(np.int64))
+
+    @property
+    def size(self) -> int:
+        return 1 + len(self.codes) + ENDING_UNITS
+
+    def encode(self, words: list[bytes]) -> np.ndarray:
+        found = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int32, len(words))
+        for at in np.flatnonzero(found < 0).tolist():
+            found[at] = 1 + len(self.codes) + ending_of(words[at])
+        return found
+
+    def first_units(self) -> np.ndarray:
+        """For each code its unit in the first clustering, where most words go by their ending."""
+        words = [1 + n if n < FIRST_WORDS else 1 + FIRST_WORDS + ending_of(word)
+                 for n, word in enumerate(self.codes)]
+        return np.array([0, *words, *range(1 + FIRST_WORDS, 1 + FIRST_WORDS + ENDING_UNITS)])
+
+
+def encoded_texts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The codes of each text's words and its end, as 32-bit numbers."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    return stored(per_text(
+        texts.select(F.lit(0), "text"), lambda _, text: [(
+            np.append(shared.value.encode(words_of(text)), np.int32(0)).tobytes(),)],
+        "codes binary"), "codes")
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Long runs of codes; each starts with an end, as every text follows one."""
+    held, size = [], 0
+    for batch in batches:
+        for codes in batch.column(0).to_pylist():
+            held.append(codes)
+            size += len(codes) // 4
+            if size > HELD_TOKENS:
+                yield np.frombuffer(b"".join([bytes(4), *held]), np.int32)
+                held, size = [], 0
+    if held:
+        yield np.frombuffer(b"".join([bytes(4), *held]), np.int32)
+
+
+def count_transitions(encoded: DataFrame, group_of: np.ndarray, groups: int) -> np.ndarray:
+    """How often each group of codes follows each other one."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(UNITS * UNITS, np.int64)
-        for text in _texts(batches, 0):
-            units = np.concatenate([[0], lexicon.encode(words_of(text))[1], [0]])
-            np.add.at(pairs, units[:-1] * UNITS + units[1:], 1)
+        pairs = np.zeros(groups * groups, np.int64)
+        for codes in _sequences(batches):
+            steps = group_of[codes]
+            pairs += np.bincount(steps[:-1] * groups + steps[1:], minlength=len(pairs))
         used = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(pairs[used])], ["pair", "n"])
 
-    found = (texts.select("text").mapInArrow(count, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())  # at most UNITS squared rows
-    pairs = np.zeros(UNITS * UNITS)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"]
-    return pairs.reshape(UNITS, UNITS)
+    found = encoded.mapInArrow(count, "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n")).toArrow()  # at most one row per pair of groups
+    pairs = np.zeros(groups * groups)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs.reshape(groups, groups)
 
 
 def _information(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
+def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = FIRST_SWEEPS) -> np.ndarray:
     """The class of each unit, by exchange clustering.
 
     The most frequent units start in classes of their own, all others in the last one. In turn
@@ -171,32 +224,85 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
     return member
 
 
-def unit_steps(pairs: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 chances of each class after each class, and of each unit in its class."""
-    one_hot = np.eye(CLASSES)[member]
-    table = one_hot.T @ pairs @ one_hot
-    alone = (table.sum(axis=0) + SMOOTHING) / (table.sum() + SMOOTHING * CLASSES)
+def transition_chances(table: np.ndarray) -> np.ndarray:
+    """log10 chance of each class after each class."""
+    alone = (table.sum(axis=0) + SMOOTHING) / (table.sum() + SMOOTHING * len(table))
     after = (table + SMOOTHING * alone) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
-    seen = pairs.sum(axis=0) + SMOOTHING
-    within = seen / np.bincount(member, seen, CLASSES)[member]
-    return np.log10((1 - BACKOFF) * after + BACKOFF * alone), np.log10(within)
+    return np.log10((1 - BACKOFF) * after + BACKOFF * alone)
 
 
-def ending_counts(vocabulary: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct words of each ending unit and how often they occur, over all words."""
-    ending = F.substring(F.col("word").cast("binary"), -ENDING_BYTES, ENDING_BYTES)
-    rows = (vocabulary.groupBy((F.crc32(ending) % ENDING_UNITS).alias("ending"))
-            .agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect())
-    words, counts = np.zeros(UNITS), np.zeros(UNITS)
-    for row in rows:
-        words[1 + WORD_UNITS + row["ending"]] = row["words"]
-        counts[1 + WORD_UNITS + row["ending"]] = row["n"]
-    for word, rank in lexicon.ranks.items():  # in order of rank
-        if rank >= WORD_UNITS:
+def likelihood(table: np.ndarray) -> float:
+    """How well classes explain the text, up to a term that no exchange changes."""
+    return float(_information(table).sum() - _information(table.sum(axis=0)).sum()
+                 - _information(table.sum(axis=1)).sum())
+
+
+def exchange_words(encoded: DataFrame, member: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Move each word to the class that explains its neighbours best, all at once.
+
+    Tasks count how often each word stands before and after each class. Counts are dealt out by
+    blocks of words, and summed as they arrive, so no task holds more than one block.
+    """
+    classes = len(table)
+    width = 2 * classes
+    after = transition_chances(table)
+    size = np.log10(table.sum(axis=0) + SMOOTHING)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in _sequences(batches):
+            of_class, place = member[codes], codes.astype(np.int64) * width
+            cells, counts = np.unique(np.concatenate(
+                [place[:-1] + of_class[1:], place[1:] + classes + of_class[:-1]]),
+                return_counts=True)
+            blocks = cells // (BLOCK_WORDS * width)
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            cells = (cells - blocks * BLOCK_WORDS * width).astype(np.int32)
+            parts = [(part.tobytes(), n.tobytes()) for part, n in zip(
+                np.split(cells, starts[1:]), np.split(counts.astype(np.int32), starts[1:]))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(blocks[starts]), *map(pa.array, zip(*parts))],
+                ["block", "cells", "counts"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for block, parts in groupby(rows, lambda row: row[0]):
+            summed = np.zeros(BLOCK_WORDS * width)
+            for _, cells, counts in parts:
+                summed[np.frombuffer(cells, np.int32)] += np.frombuffer(counts, np.int32)
+            following, leading = summed.reshape(BLOCK_WORDS, 2, classes).transpose(1, 0, 2)
+            gain = following @ after.T + leading @ after - leading.sum(axis=1)[:, None] * size
+            gain[:, 0] = -np.inf
+            best = gain.argmax(axis=1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([best.tobytes()])], ["block", "classes"])
+
+    found = encoded.mapInArrow(count, "block long, cells binary, counts binary").repartition(
+        "block").sortWithinPartitions("block").mapInArrow(choose, "block long, classes binary")
+    moved = member.copy()
+    for row in found.toLocalIterator():  # one number per word
+        first = row["block"] * BLOCK_WORDS
+        part = moved[first:first + BLOCK_WORDS]
+        part[:] = np.frombuffer(row["classes"], np.int64)[:len(part)]
+    moved[0] = 0
+    return moved
+
+
+def cluster(encoded: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each code, and how often each class follows each other one.
+
+    Sweeps end early when they no longer help.
+    """
+    units = lexicon.first_units()
+    pairs = count_transitions(encoded, units, 1 + FIRST_WORDS + ENDING_UNITS)
+    member = exchange_classes(pairs)[units]
+    table = count_transitions(encoded, member, CLASSES)
+    for _ in range(SWEEPS):
+        moved = exchange_words(encoded, member, table)
+        then = count_transitions(encoded, moved, CLASSES)
+        if likelihood(then) <= likelihood(table):
             break
-        words[ending_unit(word)] -= 1
-        counts[ending_unit(word)] -= lexicon.counts[rank]
-    return words, counts
+        member, table = moved, then
+    return member, table
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
@@ -216,17 +322,24 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     ends = learnt.count()
     distinct, known_words = vocabulary.agg(F.count(F.lit(1)), F.sum("n")).first()
     total = ends + (known_words or 0)
-    short = vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    lexicon = Lexicon.of(short.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect())
-
-    pairs = count_transitions(learnt, lexicon)
-    member = exchange_classes(pairs)
-    after, within = unit_steps(pairs, member)
-    words, counts = ending_counts(vocabulary, lexicon)
-    of_unit = np.log10(counts + SMOOTHING * (words + 1))
-    of_count = np.log10(lexicon.counts + SMOOTHING)
-    end_count = np.log10(ends + SMOOTHING)
+    held = (F.col("n") >= least_uses(vocabulary)) & (F.octet_length("word") <= HELD_WORD_BYTES)
+    lexicon = Lexicon.of(vocabulary.where(held).toArrow())  # at most MOST_HELD rows
+    member, table = cluster(encoded_texts(learnt, lexicon), lexicon)
+
+    ending = F.substring(F.col("word").cast("binary"), -ENDING_BYTES, ENDING_BYTES)
+    others = np.zeros((2, ENDING_UNITS))
+    for row in vocabulary.where(~held).groupBy((F.crc32(ending) % ENDING_UNITS).alias("unit")).agg(
+            F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect():
+        others[:, row["unit"]] = row["words"], row["n"]
+    after = transition_chances(table)
+    seen = np.concatenate([[ends], lexicon.counts, others[1]]) + SMOOTHING
+    within = np.log10(seen / np.bincount(member, seen, CLASSES)[member])
+    # A rare word's share of its ending; the word's own count is joined in below.
+    within[-ENDING_UNITS:] -= np.log10(others[1] + SMOOTHING * (others[0] + 1))
+    of_count = np.zeros(lexicon.size)
+    of_count[:-ENDING_UNITS] = np.log10(seen[:-ENDING_UNITS])
     of_all = np.log10(total + SMOOTHING * (distinct + (ends > 0) + 1))
+    shared = docs.sparkSession.sparkContext.broadcast((lexicon, member, within, of_count))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,20 +350,18 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
     def one(text: str | None, key, row: int) -> Iterator[tuple]:
+        lexicon, member, within, of_count = shared.value
         found = words_of(text)
-        ranks, units = lexicon.encode(found)
-        steps = np.concatenate([[0], units, [0]])
-        by_class = member[steps]
-        common = ranks[ranks >= 0]
-        grouped = units > WORD_UNITS
-        model = (after[by_class[:-1], by_class[1:]].sum() + within[steps[1:]].sum()
-                 + of_count[common[common >= WORD_UNITS]].sum() - of_unit[units[grouped]].sum())
-        base = of_count[common].sum() + end_count - of_all * (len(found) + 1)
+        codes = np.concatenate([[0], lexicon.encode(found), [0]])
+        classes = member[codes]
+        codes = codes[1:]
+        rare = np.flatnonzero(codes > len(lexicon.codes))
+        model = after[classes[:-1], classes[1:]].sum() + within[codes].sum()
+        base = of_count[codes].sum() - of_all * len(codes)
         # No word holds a blank, so this key finds no partner and no other text.
-        yield (row, f" {row}", 0, key, len(found) + 1, len(common) + (ends > 0),
+        yield (row, f" {row}", 0, key, len(codes), len(found) - len(rare) + (ends > 0),
                float(base), float(model))
-        rare = Counter(found[at] for at in np.flatnonzero(ranks < 0).tolist())
-        for word, times in rare.items():
+        for word, times in Counter(found[at] for at in rare.tolist()).items():
             yield row, word.decode(), times, None, 0, 0, 0.0, 0.0
 
     id_field = texts.schema["doc_id"]
@@ -260,7 +371,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     parts = texts.mapInArrow(
         score, f"row long, word string, times long, doc_id {id_field.dataType.simpleString()}, "
                "n_tokens long, n_known long, base double, model double")
-    # Words outside the common ones get their counts here; both scores lack the same term.
+    # Words that tasks don't hold get their counts here; both scores lack the same term.
     rare = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
     return parts.join(vocabulary, "word", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -213,13 +214,76 @@ def test_very_long_words_count_like_any_other(spark):
     assert len(found) == len(texts)
 
 
-def test_class_chances_sum_to_one():
-    pairs = np.random.default_rng(1).poisson(0.01, (class_model.UNITS,) * 2).astype(float)
-    member = class_model.exchange_classes(pairs, sweeps=1)
-    after, within = class_model.unit_steps(pairs, member)
-    assert np.allclose((10 ** after).sum(axis=1), 1)
-    for c in set(member):
-        assert np.isclose((10 ** within[member == c]).sum(), 1)
+def test_class_scores_against_plain_counting(spark, monkeypatch):
+    """Chances worked out word by word, from the classes that were found."""
+    learnt = {}
+
+    def cluster(encoded, lexicon, found=class_model.cluster):
+        learnt["lexicon"], (learnt["member"], table) = lexicon, found(encoded, lexicon)
+        return learnt["member"], table
+
+    monkeypatch.setattr(class_model, "cluster", cluster)
+    monkeypatch.setattr(class_model, "LEAST_USES", 4)
+    monkeypatch.setattr(class_model, "BLOCK_WORDS", 8)
+    rng = random.Random(8)
+    nouns, verbs = words(1, 30), words(2, 30)
+    texts = [" ".join(w for _ in range(rng.randint(1, 9)) for w in (rng.choice(nouns),
+                                                                  rng.choice(verbs)))
+             for _ in range(80)] + [None, "", "never seen words", "rare one"]
+    training = F.col("doc_id") % 4 != 0
+    found = class_model.score_texts(documents(spark, texts), training).collect()
+
+    tokens = {n: ["", *(t or "").split(), ""] for n, t in enumerate(texts)}  # "" ends a text
+    known = [tokens[n] for n in tokens if n % 4]
+    counts = Counter(w for text in known for w in text[1:])
+    codes = {"": 0} | {w.decode(): code for w, code in learnt["lexicon"].codes.items()}
+    assert set(codes) - {""} == {w for w, n in counts.items() if n >= 4 and w}
+
+    def unit(word):
+        return codes.get(word, -1 - class_model.ending_of(word.encode()))
+
+    def class_of(word):
+        code = unit(word)
+        return learnt["member"][code if code >= 0 else
+                                len(learnt["member"]) - class_model.ENDING_UNITS - 1 - code]
+
+    steps = Counter((class_of(a), class_of(b)) for text in known for a, b in zip(text, text[1:]))
+    unit_counts, members = Counter(), Counter()
+    for word, n in counts.items():
+        unit_counts[unit(word)] += n
+        members[unit(word)] += 1
+    size = Counter()
+    for code in {*codes.values(), *range(-class_model.ENDING_UNITS, 0)}:
+        place = code if code >= 0 else len(learnt["member"]) - class_model.ENDING_UNITS - 1 - code
+        size[learnt["member"][place]] += unit_counts[code] + 0.1
+    total = sum(steps.values())
+
+    def chance(word, before):
+        one, other = class_of(before), class_of(word)
+        alone = (sum(n for (_, c), n in steps.items() if c == other) + 0.1) / (
+            total + 0.1 * class_model.CLASSES)
+        leaving = sum(n for (c, _), n in steps.items() if c == one)
+        step = 0.98 * (steps[one, other] + 0.1 * alone) / (leaving + 0.1) + 0.02 * alone
+        code = unit(word)
+        within = (unit_counts[code] + 0.1) / size[other]
+        if code < 0:
+            within *= (counts[word] + 0.1) / (unit_counts[code] + 0.1 * (members[code] + 1))
+        return step * within
+
+    for row in found:
+        text = tokens[row["doc_id"]]
+        want = sum(np.log10(chance(b, a)) for a, b in zip(text, text[1:]))
+        assert np.isclose(row["score"], want)
+    assert len(found) == len(texts)
+
+
+def test_the_least_count_rises_until_the_words_fit(spark, monkeypatch):
+    vocabulary = spark.range(1, 101).select(F.col("id").cast("string").alias("word"),
+                                            F.col("id").alias("n"))
+    assert class_model.least_uses(vocabulary) == 20
+    monkeypatch.setattr(class_model, "MOST_HELD", 30)
+    least = class_model.least_uses(vocabulary)
+    assert 71 <= least <= 80  # at most 30 words, and fewer only by what one bar holds
 
 
 def test_exchange_finds_words_that_stand_alike():
