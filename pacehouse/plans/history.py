@@ -24,8 +24,8 @@ class SnapshotStore:
     """Stored Type 2 history; each run writes a new state and then repoints readers to it.
 
     The pointer file names the current state and the run times already applied.
-    Re-applying a run time already recorded changes nothing; a run not later
-    than the latest recorded version is rejected.
+    Re-applying a run already recorded changes nothing, also when it comes along with
+    new ones; a new run that is not later than all recorded ones is rejected.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,7 +48,7 @@ class SnapshotStore:
 
         A run time seen before must bring the same rows again; other rows are an error.
         """
-        pointer = self._pointer() or {"state": None, "applied": {}, "latest_valid_from": None}
+        pointer = self._pointer() or {"state": None, "applied": {}}
         content = F.sum(F.xxhash64(*h.ROW_COLUMNS).cast("decimal(38,0)"))
         # One row per run.
         runs = {str(r["as_of"]): f"{r['n']}:{r['content']}" for r in obs.groupBy("as_of").agg(
@@ -57,19 +57,16 @@ class SnapshotStore:
         differing = sorted(t for t in runs if applied.get(t, runs[t]) != runs[t])
         if differing:
             raise ValueError(f"snapshot run at {differing[0]} was applied before with other rows")
-        run_times = sorted(runs)
-        if set(run_times) <= set(applied):
+        new = sorted(set(runs) - set(applied))
+        if not new:
             return False
-        latest = pointer["latest_valid_from"]
-        if latest is not None and run_times[0] <= latest:
-            raise ValueError(f"snapshot run at {run_times[0]} is not after the latest version {latest}")
+        if applied and new[0] <= max(applied):
+            raise ValueError(f"snapshot run at {new[0]} is not after the last run {max(applied)}")
+        obs = obs.where(F.col("as_of").cast("string").isin(new))
         state = f"s-{uuid.uuid4().hex[:12]}"
         history = h.apply_snapshot_runs(self.read(), obs)
         publish_table(history.select(*h.HISTORY_COLUMNS), f"{self.dir}/{state}")
-        stored = read_table(self.spark, f"{self.dir}/{state}", h.HISTORY_SCHEMA, h.HISTORY_COLUMNS)
-        newest = stored.agg(F.max("valid_from").alias("m")).first()["m"]
-        pointer = {"state": state, "applied": applied | runs,
-                   "latest_valid_from": str(newest) if newest is not None else latest}
+        pointer = {"state": state, "applied": applied | runs}
         storage.write_text(self.spark, f"{self.dir}/_CURRENT", json.dumps(pointer))
         return True
 

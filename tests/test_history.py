@@ -90,6 +90,20 @@ def test_repeated_run_changes_nothing_and_older_runs_are_rejected(spark, runs, w
         store.apply(h.observations(frames[1], to_ts_lit("2026-03-02 00:00:00")))
 
 
+def test_old_runs_that_come_with_a_new_one_are_left_alone(spark, runs, work_dir):
+    frames, times = runs
+    first, second = (h.observations(df, to_ts_lit(t)) for df, t in zip(frames[:2], times))
+    store = SnapshotStore(spark, work_dir)
+    assert store.apply(first)
+    assert store.apply(first.unionByName(second))
+    _check(store.read())
+    changed = first.withColumn("budget_gbp", F.col("budget_gbp") + 1)
+    third = h.observations(frames[2], to_ts_lit(times[2]))
+    with pytest.raises(ValueError):
+        store.apply(changed.unionByName(third))
+    assert store.apply(second.unionByName(third))
+
+
 def test_state_as_of_and_change_log(spark, runs):
     frames, times = runs
     obs = h.observations(frames[0], to_ts_lit(times[0])).unionByName(
