@@ -20,8 +20,10 @@ SEED_WORDS = 3
 RARE_ODDS = 1e7
 # Each item keeps at least so many of its rarest seeds.
 LEAST_SEEDS = 5
-# Items with fewer words than this count only if copied literally and whole.
+# Items with fewer words than this count only if copied literally and whole,
 LEAST_ITEM_WORDS = 8
+# and if chance would line up their words less often than this in all documents together.
+MOST_BY_CHANCE = 0.1
 # Alignment: what a word that agrees, differs, or is missing adds.
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 # Share of the item's own best score from which a document holds a copy of it.
@@ -66,9 +68,7 @@ class Items:
         for item, words in enumerate(short.values(), len(long)):
             self.phrases[len(words)][self.encode(words).tobytes()].append(item)
         self.phrases = {size: dict(known) for size, known in self.phrases.items()}
-        self.phrase_windows = {
-            size: np.concatenate([self.windows(np.frombuffer(codes, np.int64), size)
-                                  for codes in known]) for size, known in self.phrases.items()}
+        self.phrase_windows: dict[int, np.ndarray] = {}
         self.seeds: np.ndarray = np.empty(0, np.int64)
         self.places: dict[int, list[tuple[int, int]]] = {}
 
@@ -83,6 +83,16 @@ class Items:
             key = key * (len(self.numbers) + 1) + part
         return np.where(np.minimum.reduce(parts) < 0, -1, key)
 
+    def choose_phrases(self, chance: np.ndarray, words: float) -> None:
+        """Keep the short items that chance alone would hardly put into so many words."""
+        rare = {size: {codes: found for codes, found in known.items() if words * np.prod(
+            chance[np.frombuffer(codes, np.int64)]) < MOST_BY_CHANCE}
+                for size, known in self.phrases.items()}
+        self.phrases = {size: known for size, known in rare.items() if known}
+        self.phrase_windows = {
+            size: np.concatenate([self.windows(np.frombuffer(codes, np.int64), size)
+                                  for codes in known]) for size, known in self.phrases.items()}
+
     def choose_seeds(self, chance: np.ndarray) -> None:
         """Keep the rare seeds, judged by how often chance would line up their words."""
         places = defaultdict(list)
@@ -156,8 +166,8 @@ def passages(codes: np.ndarray, items: Items) -> Iterator[tuple[int, float, int,
             yield item, best[0] / (MATCH * size), *best[1:]
 
 
-def word_chances(texts: DataFrame, items: Items) -> np.ndarray:
-    """Share of each benchmark word among all words of all documents."""
+def word_chances(texts: DataFrame, items: Items) -> tuple[np.ndarray, float]:
+    """Share of each benchmark word among all words of all documents, and their number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(items.numbers) + 1, np.int64)
         for batch in batches:
@@ -173,7 +183,7 @@ def word_chances(texts: DataFrame, items: Items) -> np.ndarray:
     total = np.ones(len(items.numbers) + 1)
     for word, n in found.collect():  # at most one row per benchmark word
         total[word] += n
-    return total[:-1] / total.sum()
+    return total[:-1] / total.sum(), float(total.sum())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -184,8 +194,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     excerpt of a long item counts whatever its score;
     `first_word` and `end_word` place the copy among the document's words. Texts that hold
     no copy give no row, nor do NULL texts and items without words. Items of under
-    LEAST_ITEM_WORDS words count only if copied literally and whole. Items go to the executors in blocks of bounded size, each
-    against all documents, so no document is shuffled whatever passages it shares.
+    LEAST_ITEM_WORDS words count only if copied literally and whole, and not at all if their words
+    would meet by chance as well, as a single word does. Items go to the executors in blocks of
+    bounded size, each against all documents, so no document is shuffled whatever it shares.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -207,7 +218,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def _scan(texts: DataFrame, items: Items, schema: str) -> DataFrame:
-    items.choose_seeds(word_chances(texts, items))
+    chance, words = word_chances(texts, items)
+    items.choose_phrases(chance, words)
+    items.choose_seeds(chance)
 
     def search(key, text):
         for item, *place in passages(items.encode(split_words(text)), items):

@@ -45,6 +45,15 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, medium_dir):
     assert found[found["key"] != -1].groupby("key")["shard"].nunique().median() == 1
 
 
+def test_only_hot_keys_and_those_at_borders_are_divided(spark):
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.lit(10).alias("size"),
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 2000).alias("key"))
+    found = sharding.shard_by_size(docs, 7, "key", "doc_id", range_rows=1000).toPandas()
+    spread = found[found["key"] != -1].groupby("key")["shard"].nunique()
+    assert (spread > 1).sum() <= 6 and spread.max() == 2
+
+
 def test_shards_of_few_or_no_rows(spark):
     rows = spark.createDataFrame([(1, 5, None), (1, 5, None)], "doc_id long, size long, key long")
     assert sharding.shard_by_size(rows, 4, "key", "doc_id").count() == 2
@@ -174,6 +183,28 @@ def test_short_items_and_scripts_without_blanks(spark):
         (0, 0, 1.0), (2, 1, 1.0), (4, 2, 1.0)}
 
 
+def test_common_words_and_phrases_are_no_leaks(spark):
+    items = spark.createDataFrame(list(enumerate(["Yes", "Paris", "at home", "Who wrote Hamlet?"])),
+                                  "item_id long, text string")
+    texts = ["She said yes and went home.", "A trip to Paris in spring."]
+    texts += [f"We stay at home on day {n} and read at home." for n in range(20)]
+    docs = documents(spark, [*texts, "Quiz: who wrote Hamlet? Nobody knows."])
+    assert [r["item_id"] for r in decontamination.find_leaks(docs, items).collect()] == [3]
+
+
+def test_alignment_against_the_plain_recurrence():
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        item, text = (rng.integers(0, 4, rng.integers(1, 12)) for _ in range(2))
+        cells = np.zeros((len(item) + 1, len(text) + 1))
+        for a, word in enumerate(item, 1):
+            for b, other in enumerate(text, 1):
+                cells[a, b] = max(0, cells[a - 1, b - 1] + (1 if word == other else -0.5),
+                                  cells[a - 1, b] - 0.5, cells[a, b - 1] - 0.5)
+        score, end = decontamination.align(item, text)
+        assert score == cells.max() and cells[:, end].max() == score
+
+
 def test_alignment_by_hand():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 8, 3, 4, 9])
     assert decontamination.align(item, text) == (3.5, 6)
@@ -303,7 +334,7 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
 
 
 def test_toxicity_with_labels_all_alike(spark):
-    docs = documents(spark, ["a b c", None, ""])
+    docs = documents(spark, ["a b c", None, ""]).withColumn("label", F.lit("x"))
     labels = spark.createDataFrame([(0, 0), (1, None), (9, 0)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
     assert {round(r["score"], 3) for r in toxicity.score_toxicity(docs, model).collect()} == {0.333}
