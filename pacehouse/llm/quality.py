@@ -27,28 +27,36 @@ BOILERPLATE = (
     "all rights reserved", "cookie policy", "use of cookies", "uses cookies", "accept cookies",
     "enable javascript", "requires javascript", "lorem ipsum", "terms of use",
     "terms of service", "terms and conditions", "privacy policy", "licensed under",
-    "released under the", "sign up for our newsletter", "click here", "read more",
+    "released under the", "sign up for our newsletter",
 )
+# Prose mentions such things, too, so a line of it is longer.
+BOILERPLATE_WORDS = 30
+# These invite the reader to click, but only in lines of a few words.
+PROMPTS = ("click here", "read more")
+PROMPT_WORDS = 4
+# Share of a line's characters that may be symbols.
+MOST_SYMBOLS = 0.2
 SEPARATORS = frozenset("|»›·•>")
 # A line of at least so many words needs a sentence end somewhere.
 LONG_LINE_WORDS = 12
 # So many menu entries in a row are navigation; fewer may be headings.
 MENU_LINES = 3
-# A longer line that starts in lower case may be wrapped prose.
-MENU_WORDS = 5
+# A longer entry has capitals on all of its words; other lines may be verse.
+MENU_WORDS = 3
 
 
-def line_fails(line: str, phrases: Sequence[str] = BOILERPLATE) -> str | None:
+def line_fails(line: str, phrases: Sequence[str] = BOILERPLATE + PROMPTS) -> str | None:
     """The rule that a line with words fails, if any: navigation, symbols, shouting,
     boilerplate or punctuation."""
     words = line.split()
     if sum(w in SEPARATORS for w in words) * 5 >= len(words) and len(words) > 1:
         return "navigation"
-    if sum(map(line.count, SYMBOLS)) * 3 >= len(words):
+    if sum(map(line.count, SYMBOLS)) > MOST_SYMBOLS * sum(map(len, words)):
         return "symbols"
     if line.count("!") * 2 > len(words) > 3 or (len(words) > 5 and line.isupper()):
         return "shouting"
-    if phrases and any(p in line.lower() for p in phrases):
+    if phrases and len(words) <= BOILERPLATE_WORDS and any(
+            p in line.lower() for p in phrases if len(words) <= PROMPT_WORDS or p not in PROMPTS):
         return "boilerplate"
     if len(words) >= LONG_LINE_WORDS and not SENTENCE_END.search(line):
         return "punctuation"
@@ -68,7 +76,7 @@ def _like_menu_entry(line: str) -> bool:
     words = line.split()
     return (len(words) < LONG_LINE_WORDS and not SENTENCE_END.search(line)
             and not line.rstrip().endswith((",", "，", "、"))
-            and (len(words) <= MENU_WORDS or not words[0][0].islower()))
+            and (len(words) <= MENU_WORDS or not any(word[0].islower() for word in words)))
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -95,7 +103,7 @@ def judged(text: str) -> tuple:
     repeated = repeated_words(words)
     failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
     lowered = text.lower()
-    phrases = [p for p in BOILERPLATE if p in lowered]
+    phrases = [p for p in BOILERPLATE + PROMPTS if p in lowered]
     passed = [line for line, menu in zip(with_word, menu_lines(with_word))
               if not menu and not line_fails(line, phrases)]
     left = sum(len(line.encode().split()) for line in passed)
