@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +21,11 @@ def unit_hash(*columns) -> F.Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11).cast("double") / F.lit(float(1 << 53))
 
 
-def splitters(rows: DataFrame, ranges: int, total: int) -> list[float]:
+def splitters(rows: DataFrame, ranges: int, total: int, hot: list[float]) -> list[float]:
     """Boundaries of `ranges` ranges of `_key`, at the quantiles of a sample.
 
+    Each of the `hot` keys gets a range of its own besides.
+
     A row is drawn with a chance in proportion to its size, so the quantiles cut the
     bytes, not the rows, into equal parts. The sample holds about SAMPLES_PER_RANGE keys a
     range whatever the number of rows.
@@ -30,7 +34,8 @@ def splitters(rows: DataFrame, ranges: int, total: int) -> list[float]:
     drawn = rows.where(F.col("_luck") * total < F.col("size") * wanted).select("_key")
     keys = sorted(r[0] for r in drawn.toLocalIterator())
     inner = {keys[len(keys) * n // ranges] for n in range(1, ranges)} if keys else set()
-    return [float("-inf"), *sorted(inner | {0.5}), float("inf")]
+    around = {end for key in hot for end in (key, math.nextafter(key, 1))}
+    return [float("-inf"), *sorted(inner | around | {0.5}), float("inf")]
 
 
 def shard_by_size(rows: DataFrame, shards: int, key: str, unique: str,
@@ -41,9 +46,9 @@ def shard_by_size(rows: DataFrame, shards: int, key: str, unique: str,
     equal shares of the summed size; a shard is off by less than its largest row. `unique`
     breaks ties. Adds `shard` (from 0) and `slot` (from 0 without gaps in each shard).
 
-    The order comes from ranges between sampled splitters. A range that proves overfull,
-    such as one around a very common key, is subdivided by a hash of `unique`. NULL keys
-    are one key. Rows alike in every column may take each other's place.
+    The order comes from ranges between sampled splitters. A key too common for one range is
+    subdivided by a hash of `unique`; all others stay together but for those at a shard's
+    border. NULL keys are one key. Rows alike in every column may take each other's place.
     """
     names = rows.columns
     keyed = stored(rows.select(*names, unit_hash(F.lit("key"), key).alias("_key"),
@@ -52,13 +57,17 @@ def shard_by_size(rows: DataFrame, shards: int, key: str, unique: str,
     count, total = keyed.agg(F.count(F.lit(1)), F.sum("size")).first()
     parallel = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = max(shards, 2 * parallel, -(-count // range_rows))
-    bounds = splitters(keyed, ranges, total or 0)
+    full = max(1, 2 * count // ranges)
+    # Fewer keys than ranges can be so common.
+    hot = [r["_key"] for r in keyed.groupBy("_key").count().where(F.col("count") > full).collect()]
+    bounds = splitters(keyed, ranges, total or 0, hot)
     ranged = Bucketizer(splits=bounds, inputCol="_key", outputCol="_range").transform(keyed)
 
     # One row per range, so at most a few MB to broadcast for a hundred billion rows.
-    full = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
-    pieces = F.ceil(F.col("_rows") / F.lit(max(1, 2 * count // ranges)))
-    split = (ranged.join(F.broadcast(full.select("_range", pieces.alias("_pieces"))), "_range")
+    one_key = F.min("_key") == F.max("_key")
+    pieces = ranged.groupBy("_range").agg(F.when(one_key, F.ceil(F.count(F.lit(1)) / F.lit(full)))
+                                          .otherwise(1).alias("_pieces"))
+    split = (ranged.join(F.broadcast(pieces), "_range")
              .withColumn("_part", F.floor(F.col("_tie") * F.col("_pieces"))))
 
     parts = split.groupBy("_range", "_part").agg(F.count(F.lit(1)).alias("_rows"),
