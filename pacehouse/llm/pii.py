@@ -77,14 +77,18 @@ def _at_most_255(part: str) -> bool:
 def ibans(text: str) -> Iterator[tuple[int, int]]:
     """Accounts may be written in groups, and a following capital word looks like one more.
 
-    So the longest leading part that ends with a group and passes the check is taken.
+    So the longest leading part that ends with a group and passes the check is taken. Where none
+    does, an account may still begin at the next group.
     """
-    for match in IBAN.finditer(text):
+    start = 0
+    while match := IBAN.search(text, start):
+        start = match.start() + 1
         words = match[0].split(" ")
         for n in range(len(words), 0, -1):
             account = "".join(words[:n])
             if 15 <= len(account) <= 34 and mod_97(account):
-                yield match.start(), match.start() + len(" ".join(words[:n]))
+                start = match.start() + len(" ".join(words[:n]))
+                yield match.start(), start
                 break
 
 
