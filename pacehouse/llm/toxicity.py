@@ -77,9 +77,10 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
         F.col(id_col).alias("_labelled"), F.col(label_col).cast("int").alias("label"))
     luck = F.pmod(F.xxhash64(F.lit("toxicity"), "_labelled"), F.lit(1 << 20)) / F.lit(1 << 20)
     chosen = known.where(luck < training_docs / max(1, known.count()))
-    sample = stored(docs.where(F.col(text_col).isNotNull())
-                    .join(F.broadcast(chosen), docs[id_col] == F.col("_labelled"))
-                    .select("label", F.col(text_col).alias("text")), "toxicity-sample")
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("_labelled"), F.col(text_col).alias("text"))
+    sample = stored(texts.join(F.broadcast(chosen), "_labelled").select("label", "text"),
+                    "toxicity-sample")
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     clean, toxic = counts.get(0, 0), counts.get(1, 0)
     places = ({t: n for n, t in enumerate(telling_terms(sample, clean, toxic))}
