@@ -153,3 +153,34 @@ def in_effect_on_delivery_day(fact: DataFrame, history: DataFrame) -> DataFrame:
     return dated.join(lookup, ["campaign_key", "event_date"], "left").select(
         "ad_spend_key", "campaign_key", "event_date", "spend_gbp", "budget_gbp_in_effect",
         "campaign_status_in_effect")
+
+
+def pauses(history: DataFrame) -> DataFrame:
+    """Each campaign's pauses: longest runs of successive PAUSED versions.
+
+    `paused_until` is NULL while a pause lasts. A campaign has few versions, so its window is small.
+    """
+    w = Window.partitionBy("campaign_id").orderBy("valid_from")
+    paused = F.col("campaign_status").eqNullSafe("PAUSED")
+    runs = history.select("campaign_id", "valid_from", "valid_to", paused.alias("paused"),
+                          F.sum(F.when(paused, 0).otherwise(1)).over(w).alias("run"))
+    return runs.where("paused").groupBy("campaign_id", "run").agg(
+        F.min("valid_from").alias("paused_from"),
+        F.max_by("valid_to", "valid_from").alias("paused_until")).drop("run")
+
+
+def paused_spend(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """What was delivered and charged in each pause; pauses without a fact row are left out.
+
+    The fact is first summed per campaign and day, which keeps the join with a campaign's few
+    pauses small however many rows it has.
+    """
+    days = fact.where(F.col("event_date").isNotNull()).groupBy("campaign_key", "event_date").agg(
+        F.sum("spend_gbp").alias("spend"))
+    day = F.col("event_date").cast("timestamp_ntz")
+    inside = (F.col("campaign_key") == F.col("campaign_id")) & (day >= F.col("paused_from")) & (
+        F.col("paused_until").isNull() | (day < F.col("paused_until")))
+    return days.join(pauses(history), inside).groupBy(
+        "campaign_key", "paused_from", "paused_until").agg(
+        F.count("event_date").alias("delivered_days"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(18,2)").alias("spend_gbp"))

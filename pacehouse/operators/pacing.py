@@ -168,3 +168,31 @@ def overspend_alerts(projection: DataFrame, mart: DataFrame) -> DataFrame:
     return j.where((F.col("projected_spent_pct") > 100) & (F.col("campaign_status") == "ACTIVE")).select(
         "campaign_key", "campaign_name", "client_name", "budget_gbp", "spend_gbp",
         "projected_spent_pct")
+
+
+def required_daily_spend(fact: DataFrame, campaign_dim: DataFrame, as_of: dt.date,
+                         recent_days: int = 7) -> DataFrame:
+    """What live campaigns must spend a day to use up their budget, next to what they do spend.
+
+    `as_of` is the first day still to be delivered. Live campaigns are ACTIVE, have a budget and
+    are in flight that day; those that never delivered count, too. The required rate is negative
+    once a budget is overspent. The recent rate is taken over the last `recent_days` days,
+    delivered or not.
+    """
+    today = F.lit(as_of)
+    live = campaign_dim.where((F.col("campaign_status") == "ACTIVE") & F.col("budget_gbp").isNotNull()
+                              & (F.col("start_date") <= today) & (F.col("end_date") >= today))
+    recent = (F.col("event_date") < today) & (F.col("event_date") >= F.date_sub(today, recent_days))
+    spent = fact.groupBy("campaign_key").agg(
+        F.sum("spend_gbp").alias("spent"), F.sum(F.when(recent, F.col("spend_gbp"))).alias("recent"))
+    rows = live.join(spent, "campaign_key", "left").select(
+        "campaign_key", "budget_gbp",
+        F.coalesce("spent", F.lit(0)).cast(MONEY).alias("spend_gbp"),
+        F.coalesce("recent", F.lit(0)).cast(MONEY).alias("recent"),
+        (F.datediff("end_date", today) + 1).cast("long").alias("days_left"))
+    left = F.col("budget_gbp") * 100 - pounds_to_pence(F.col("spend_gbp"))
+    return rows.select(
+        "campaign_key", "budget_gbp", "spend_gbp", "days_left",
+        exact_round(left, F.col("days_left") * 100, 2).alias("required_daily_gbp"),
+        exact_round(pounds_to_pence(F.col("recent")), F.lit(100 * recent_days), 2).alias(
+            "recent_daily_gbp"))

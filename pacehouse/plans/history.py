@@ -160,3 +160,22 @@ FROM fct f LEFT JOIN snap s ON s.campaign_id = f.campaign_key
      AND s.valid_from <= CAST(f.event_date AS TIMESTAMP)
      AND (s.valid_to IS NULL OR s.valid_to > CAST(f.event_date AS TIMESTAMP))
 WHERE f.event_date IS NOT NULL""", HISTORY_CTES_SQL)
+
+
+def paused_campaign_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the platforms charged in each period in which a campaign was recorded as paused."""
+    m = Models(spark, base_dir)
+    return h.paused_spend(m.fact, snapshot_history(m))
+
+
+PAUSED_CAMPAIGN_SPEND_SQL = with_models("""
+SELECT campaign_key, paused_from, paused_until, count(DISTINCT event_date) AS delivered_days,
+       CAST(coalesce(sum(spend_gbp), 0) AS DECIMAL(18,2)) AS spend_gbp
+FROM (SELECT campaign_id, min(valid_from) AS paused_from,
+             CASE WHEN bool_or(valid_to IS NULL) THEN NULL ELSE max(valid_to) END AS paused_until
+      FROM (SELECT *, count(*) FILTER (WHERE campaign_status IS DISTINCT FROM 'PAUSED')
+                      OVER (PARTITION BY campaign_id ORDER BY valid_from) AS run FROM snap)
+      WHERE campaign_status = 'PAUSED' GROUP BY campaign_id, run) p
+JOIN fct f ON f.campaign_key = p.campaign_id AND f.event_date >= p.paused_from
+     AND (p.paused_until IS NULL OR f.event_date < p.paused_until)
+GROUP BY 1, 2, 3""", HISTORY_CTES_SQL)
