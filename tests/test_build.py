@@ -1,10 +1,19 @@
 """The full warehouse build writes every table and can be rerun without changing them."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from pacehouse.operators.dimensions import DATE_DIM_COLUMNS
+from pacehouse.operators.history import extract_observations
+from pacehouse.operators.incremental import loaded_before
+from pacehouse.operators.pacing import MART_COLUMNS, campaign_pacing_mart
 from pacehouse.plans.build import build_warehouse
+from pacehouse.plans.fact_store import FactStore
+from pacehouse.plans.history import SnapshotStore
+from pacehouse.plans.loads import incremental_fact_refresh
 from pacehouse.plans.warehouse import Models
+from pacehouse.sources import storage
 
 
 def _rows(df):
@@ -13,10 +22,12 @@ def _rows(df):
 
 def test_build_then_rebuild_leaves_every_table_unchanged(spark, small_dir, work_dir):
     first = build_warehouse(spark, small_dir, work_dir)
-    before = {name: _rows(df) for name, df in first.items()}
+    before = {name: _rows(df) for name, df in first.items() if name != "failed"}
     second = build_warehouse(spark, small_dir, work_dir)
-    after = {name: _rows(df) for name, df in second.items()}
+    after = {name: _rows(df) for name, df in second.items() if name != "failed"}
     assert before == after
+    failed = [r["check_name"] for r in second["checks"].where("failures > 0").collect()]
+    assert first["failed"] == second["failed"] == sorted(failed) != []
     m = Models(spark, small_dir)
     assert len(before["fact"]) == m.fact.count()
     assert len(before["date_dim"]) == 365 and first["date_dim"].columns == DATE_DIM_COLUMNS
@@ -25,3 +36,27 @@ def test_build_then_rebuild_leaves_every_table_unchanged(spark, small_dir, work_
     assert snapshot.count() == m.feeds.campaigns.count()
     assert snapshot.where(F.col("valid_to").isNotNull()).count() == 0
     assert snapshot.select("valid_from").distinct().count() == 1
+
+
+def test_incremental_build_refreshes_the_fact_and_extends_the_history(spark, small_dir, work_dir):
+    m = Models(spark, small_dir)
+    early = m.fact_of(loaded_before(m.feeds.spend, "2026-07-01 00:00:00"))
+    store = FactStore(spark, work_dir)
+    store.full_refresh(early)
+    extracts = extract_observations(m.feeds.extracts).where("as_of <= '2026-07-01'")
+    SnapshotStore(spark, work_dir).apply(extracts)
+    expected = incremental_fact_refresh(spark, small_dir)
+
+    built = build_warehouse(spark, small_dir, work_dir, incremental=True)
+    assert _rows(built["fact"]) == _rows(expected)
+    mart = campaign_pacing_mart(expected, m.campaign_dim).select(*MART_COLUMNS)
+    assert _rows(built["mart"]) == _rows(mart)
+    opened = built["snapshot"].where("valid_from > '2026-07-01'")
+    assert {str(r[0]) for r in opened.select("valid_from").distinct().collect()} == {
+        "2027-01-05 00:00:00"}
+    status = json.loads(storage.read_text(spark, f"{work_dir}/build_status.json"))
+    assert status["failed_checks"] == built["failed"] and status["status"] == "failed"
+
+    before = {name: _rows(built[name]) for name in ("fact", "mart", "snapshot", "checks")}
+    again = build_warehouse(spark, small_dir, work_dir, incremental=True)
+    assert before == {name: _rows(again[name]) for name in before}

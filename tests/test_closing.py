@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 
 from pacehouse.operators.closing import month_end_pacing, spend_to_date_estimate
 from pacehouse.operators.history import HISTORY_SCHEMA
@@ -96,3 +97,33 @@ def test_files_replace_campaign_days_and_reload_changes_nothing(spark, small_dir
 
     again = load_files_into_fact(m, m.feeds.file_lines, store, work_dir).toPandas()
     assert again.sort_values("campaign_key").reset_index(drop=True).equals(mart)
+
+
+def test_files_rewrite_only_their_days_and_once(spark, small_dir, work_dir):
+    m = Models(spark, small_dir)
+    store = FactStore(spark, f"{work_dir}/fact")
+    store.full_refresh(m.fact)
+
+    def files():
+        found = {}
+        for folder, _, names in os.walk(store.current_path()):
+            found.setdefault(os.path.basename(folder), set()).update(
+                n for n in names if n.startswith("part-"))
+        return found
+
+    before = files()
+    day, key = m.fact.where("event_date is not null").select("event_date", "campaign_key").first()
+    lines = spark.createDataFrame(
+        [("new.csv", 1, "event_date,campaign_id,impressions,clicks,conversions,spend_pence,loaded_at"),
+         ("new.csv", 2, f"{day},{key},9,1,0,1234,2026-12-30 04:00:00"), ("new.csv", 3, "broken")],
+        "file_name string, line_no long, line string")
+    load_files_into_fact(m, lines, store, work_dir)
+    after = files()
+    assert {name for name in after if after[name] != before[name]} == {f"event_date={day}"}
+    row = store.read().where((F.col("event_date") == day) & (F.col("campaign_key") == key))
+    assert [r["spend_gbp"] for r in row.collect()] == [Decimal("12.34")]
+
+    # The platform's later correction stays when the same file arrives again.
+    store.full_refresh(m.fact)
+    load_files_into_fact(m, lines, store, work_dir)
+    assert store.read().exceptAll(m.fact).isEmpty()
