@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +16,9 @@ from pacehouse.llm.common import per_text, plain_words, read_table, stored
 
 # Labelled documents that train the model, in expectation.
 TRAINING_DOCS = 20_000
-# Terms the model knows: those that tell the labels apart best.
-TERMS = 512
+# The model knows the terms whose toxic share is so many standard deviations from chance, so it
+# learns more terms from a larger sample.
+LEAST_STRAY = 3.0
 # Documents of the sample that must hold a term.
 LEAST_DOCS = 5
 FACTORS = 4
@@ -52,18 +52,20 @@ class Model:
 
 
 def telling_terms(sample: DataFrame, clean: int, toxic: int) -> list[int]:
-    """The TERMS terms whose presence says most about the label."""
+    """The terms whose presence says something about the label, most telling first."""
     counted = per_text(sample.select("label", "text"),
                        lambda label, text: ((t, label) for t in terms(text)),
                        "term long, label int")
     by_term = counted.groupBy("term").agg(
         F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n")).where(
         F.col("n") >= LEAST_DOCS)
-    # Signed square root of how far the toxic share strays from chance, in its own spread.
+    # How far the toxic documents with a term stray from chance, in standard deviations.
     share = toxic / (clean + toxic)
     stray = F.abs(F.col("toxic") - F.col("n") * share) / F.sqrt(
         F.col("n") * share * (1 - share))
-    return [r["term"] for r in by_term.orderBy(stray.desc(), "term").limit(TERMS).collect()]
+    # The sample is bounded, and so are its terms.
+    return [r["term"] for r in by_term.where(stray >= LEAST_STRAY).orderBy(
+        stray.desc(), "term").collect()]
 
 
 def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS,
@@ -89,15 +91,14 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
         share = (toxic + 1) / (clean + toxic + 2)
         return Model({}, math.log(share / (1 - share)), np.zeros(1), np.zeros((1, FACTORS)))
 
-    def features(label: int, text: str) -> Iterator[tuple]:
-        row = np.zeros(len(places))
-        row[[places[t] for t in places.keys() & terms(text)]] = 1
-        yield float(label), row.tolist()
-
-    rows = per_text(sample, features, "label double, features array<double>")
+    rows = per_text(sample, lambda label, text: [
+        (float(label), [str(t) for t in places.keys() & terms(text)])],
+        "label double, terms array<string>")
+    known_terms = CountVectorizerModel.from_vocabulary(
+        [str(t) for t in places], inputCol="terms", outputCol="features")
     machine = FMClassifier(factorSize=FACTORS, stepSize=0.1, maxIter=60, regParam=0.001, seed=7)
     # The sample is small by its bound, and each step of the fit is one short job over it.
-    vectors = rows.select("label", array_to_vector("features").alias("features")).coalesce(
+    vectors = known_terms.transform(rows).select("label", "features").coalesce(
         TRAINING_TASKS).persist()
     fitted = machine.fit(vectors)
     vectors.unpersist()

@@ -333,6 +333,25 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
     assert (rows["predicted"] == rows["toxic"]).mean() > 0.95
 
 
+def test_toxicity_learns_pairs_of_terms(spark):
+    """Each word alone is harmless; only together are they toxic. All texts are made up."""
+    rng = random.Random(6)
+    filler, texts, labels = words(3, 40), [], []
+    for n in range(600):
+        text = rng.choices(filler, k=6) + [w for w in ("insultword", "groupword") if rng.random() < 0.5]
+        texts.append(" ".join(text))
+        labels.append((n, int({"insultword", "groupword"} <= set(text))))
+    docs = documents(spark, texts)
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    both, one, other = (model.score(t) for t in ("insultword groupword", "insultword", "groupword"))
+    assert both > 0.7 > 0.3 > max(one, other)
+    by_hand = model.intercept + sum(model.weights[model.places[t]] for t in model.places.keys()
+                                    & toxicity.terms("insultword groupword"))
+    known = [model.places[t] for t in model.places.keys() & toxicity.terms("insultword groupword")]
+    by_hand += sum(model.factors[a] @ model.factors[b] for a in known for b in known if a < b)
+    assert np.isclose(both, 1 / (1 + np.exp(-by_hand)))
+
+
 def test_toxicity_with_labels_all_alike(spark):
     docs = documents(spark, ["a b c", None, ""]).withColumn("label", F.lit("x"))
     labels = spark.createDataFrame([(0, 0), (1, None), (9, 0)], "doc_id long, toxic int")
