@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pacehouse.functions.columns import (
     MONEY,
     exact_round,
-    money_ratio,
     pounds_to_pence,
     to_date_lit,
 )
