@@ -9,6 +9,8 @@ batch changes nothing.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,104 +168,120 @@ ALERT_STATE_SCHEMA = T.StructType([
     T.StructField("campaign_id", T.LongType()),
     T.StructField("total_pence", T.LongType()),
     T.StructField("crossed", T.IntegerType()),
-    T.StructField("last_loaded_at", T.TimestampNTZType()),
-    T.StructField("crossed_last", T.IntegerType()),
     T.StructField("bucket", T.IntegerType()),
 ])
 STATE_BUCKETS = 64
 
+LANDED_SCHEMA = T.StructType([
+    T.StructField("campaign_id", T.LongType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("spend_pence", T.LongType()),
+])
+
 
-def pacing_alert_step(batch: DataFrame, budgets: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One micro-batch of pacing alerts: (alerts, new state rows of the campaigns in the batch).
+def landed_amounts(rows: DataFrame) -> DataFrame:
+    """Spend per campaign and landing time; rows that lack either are left out."""
+    return (rows.where(F.col("campaign_id").isNotNull() & F.col("loaded_at").isNotNull())
+            .groupBy("campaign_id", "loaded_at")
+            .agg(F.sum(F.coalesce(F.col("spend_pence"), F.lit(0))).alias("spend_pence")))
 
-    The batch is first reduced to one row per (campaign, landing time), so a
-    campaign with many rows is combined map-side; a running total over those
-    few rows per campaign, started from the stored total, finds the first
-    landing time at or above each threshold not crossed before. Where the batch
-    goes on with the landing time that the last one ended in, thresholds crossed at
-    that time are judged again, and the new alert replaces the earlier one.
+
+def pacing_alert_step(amounts: DataFrame, budgets: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judge complete landing times: (alerts, new state rows of the campaigns in `amounts`).
+
+    `amounts` has one row per campaign and landing time. A running total over those few
+    rows, started from the stored total, finds the first landing time at or above each
+    threshold that was not crossed before.
     """
-    rows = batch.where(F.col("campaign_id").isNotNull() & F.col("loaded_at").isNotNull())
-    per_time = (rows.groupBy("campaign_id", "loaded_at")
-                .agg(F.sum(F.coalesce(F.col("spend_pence"), F.lit(0))).alias("_amount"))
-                .join(budgets, "campaign_id"))
-    prior = state.select("campaign_id", F.col("total_pence").alias("_prior"), F.col("crossed").alias("_crossed"),
-                         F.col("last_loaded_at").alias("_last"), F.col("crossed_last").alias("_crossed_last"))
-    campaign = Window.partitionBy("campaign_id")
-    w = campaign.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The bits of the thresholds that were crossed before the batch's first landing time.
-    settled = F.when(F.min("loaded_at").over(campaign) == F.col("_last"),
-                     F.col("_crossed").bitwiseXOR(F.col("_crossed_last"))).otherwise(F.col("_crossed"))
-    running = per_time.join(prior, "campaign_id", "left").select(
-        "campaign_id", "loaded_at", "budget_gbp",
-        F.coalesce(settled, F.lit(0)).alias("_crossed"),
-        F.max("loaded_at").over(campaign).alias("_newest"),
-        (F.coalesce(F.col("_prior"), F.lit(0)) + F.sum("_amount").over(w)).alias("_total"))
-    alert_parts = []
-    for i, p in enumerate(ALERT_THRESHOLDS):
-        reached = (F.col("_total") * 100 >= F.col("budget_gbp") * (p * 100)) & (
-            F.col("_crossed").bitwiseAND(F.lit(1 << i)) == 0)
-        alert_parts.append(running.where(reached).groupBy("campaign_id").agg(
-            F.min("loaded_at").alias("crossed_at"),
-            F.min_by("_total", "loaded_at").alias("_total")).select(
-            "campaign_id", F.lit(p).cast("int").alias("threshold_pct"), "crossed_at",
-            pence_to_pounds("_total").alias("cumulative_spend_gbp")))
-    alerts = alert_parts[0]
-    for part in alert_parts[1:]:
-        alerts = alerts.unionByName(part)
-    bits = F.lit(0)
-    for i, p in enumerate(ALERT_THRESHOLDS):
-        bits = bits.bitwiseOR(F.when(F.col("_total") * 100 >= F.col("budget_gbp") * (p * 100), 1 << i)
-                              .otherwise(0))
-    before = F.when(F.col("loaded_at") < F.col("_newest"), bits).otherwise(0)
-    reached = running.groupBy("campaign_id").agg(
-        F.max_by("_total", "loaded_at").alias("total_pence"), F.max("loaded_at").alias("last_loaded_at"),
-        F.bit_or(F.col("_crossed").bitwiseOR(before)).alias("_before"),
-        F.bit_or(F.col("_crossed").bitwiseOR(bits)).cast("int").alias("crossed"))
-    new_state = reached.select(
-        "campaign_id", "total_pence", "crossed", "last_loaded_at",
-        F.col("crossed").bitwiseXOR(F.col("_before")).cast("int").alias("crossed_last"),
-        F.pmod(F.xxhash64("campaign_id"), F.lit(STATE_BUCKETS)).cast("int").alias("bucket"))
-    return alerts.select(*[f.name for f in ALERT_SCHEMA.fields]), new_state
+    prior = state.select("campaign_id", F.col("total_pence").alias("_prior"), F.col("crossed").alias("_before"))
+    w = (Window.partitionBy("campaign_id").orderBy("loaded_at")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = amounts.join(budgets, "campaign_id").join(prior, "campaign_id", "left").select(
+        "campaign_id", "loaded_at", F.coalesce("_before", F.lit(0)).alias("_before"),
+        F.col("budget_gbp").alias("_budget"),
+        (F.coalesce("_prior", F.lit(0)) + F.sum("spend_pence").over(w)).alias("_total"))
+    thresholds = F.array(*[F.struct(F.lit(p).alias("threshold_pct"), F.lit(1 << i).alias("bit"))
+                           for i, p in enumerate(ALERT_THRESHOLDS)])
+    reached = F.filter(thresholds, lambda t: F.col("_total") >= F.col("_budget") * t["threshold_pct"])
+    judged = running.withColumn("_reached", reached)
+
+    alerts = (judged.select("*", F.inline("_reached"))
+              .where(F.col("_before").bitwiseAND(F.col("bit")) == 0)
+              .groupBy("campaign_id", "threshold_pct")
+              .agg(F.min("loaded_at").alias("crossed_at"), F.min_by("_total", "loaded_at").alias("_total"))
+              .select("campaign_id", "threshold_pct", "crossed_at",
+                      pence_to_pounds("_total").alias("cumulative_spend_gbp")))
+    bits = F.aggregate("_reached", F.col("_before"), lambda all_bits, t: all_bits.bitwiseOR(t["bit"]))
+    new_state = judged.groupBy("campaign_id").agg(
+        F.max_by("_total", "loaded_at").alias("total_pence"), F.bit_or(bits).alias("crossed")).withColumn(
+        "bucket", F.pmod(F.xxhash64("campaign_id"), F.lit(STATE_BUCKETS)).cast("int"))
+    return alerts, new_state
 
 
 def stream_pacing_alerts(spark: SparkSession, stream: DataFrame, raw_campaigns: DataFrame,
-                         table_path: str, work_dir: str) -> None:
+                         table_path: str, work_dir: str, complete: bool = True) -> None:
     """Raise each campaign's 80, 100 and 110 percent budget alerts once, across restarts.
 
-    Running totals and crossed thresholds live in a state table bucketed by
-    campaign. Each micro-batch stages its alerts and the new state of the
-    campaigns it touched, publishes the alerts under its batch id and then
-    merges the state; a batch whose state merge was committed is skipped when
-    replayed, and one that stopped earlier is finished from what it staged.
+    The rows of one landing time may arrive in several micro-batches, and a credit in a later
+    one can take a crossing back. The newest landing time is therefore held back, as one
+    amount per campaign, and judged once a later time arrives. With `complete`, the newest
+    landing time is taken to be whole when the run ends, and is judged then; otherwise it waits for
+    the next run. Rows older than a judged time still count towards the totals that follow.
+
+    Running totals and crossed thresholds live in a state table bucketed by campaign. Each
+    step stages what it read, held back and found, publishes its alerts under its own name and
+    then merges the state; a step whose merge was committed is skipped when replayed, and one that
+    stopped earlier is finished from what it staged.
     """
     budgets = raw_campaigns.where(F.col("budget_gbp") > 0).select("campaign_id", "budget_gbp")
-    state_path = f"{work_dir}/alert_state"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        step = f"{work_dir}/batches/{batch_id}"
+    state_path, batches = f"{work_dir}/alert_state", f"{work_dir}/batches"
+
+    def staged(path: str, schema: T.StructType, rows: Callable[[], DataFrame]) -> DataFrame:
+        if not storage.exists(spark, f"{path}/_SUCCESS"):
+            publish_table(rows(), path)
+        return spark.read.schema(schema).parquet(path)
+
+    def held_after(batch_id: int) -> DataFrame:
+        held = read_or_empty(spark, f"{batches}/{batch_id}/held", LANDED_SCHEMA)
+        if storage.exists(spark, f"{batches}/{batch_id}-end/state/_SUCCESS"):
+            judge(held, f"{batch_id}-end")
+            return held.limit(0)
+        return held
+
+    def judge(amounts: DataFrame, name: str) -> None:
+        step = f"{batches}/{name}"
         if storage.exists(spark, f"{step}/_COMMITTED"):
             return
         if not storage.exists(spark, f"{step}/state/_SUCCESS"):
-            alerts, new_state = pacing_alert_step(batch, budgets, read_or_empty(spark, state_path,
-                                                                               ALERT_STATE_SCHEMA))
+            alerts, new_state = pacing_alert_step(
+                amounts, budgets, read_or_empty(spark, state_path, ALERT_STATE_SCHEMA))
             publish_table(alerts, f"{step}/alerts")
             publish_table(new_state, f"{step}/state")
-        staged = spark.read.schema(ALERT_SCHEMA).parquet(f"{step}/alerts")
-        (staged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
+        (spark.read.schema(ALERT_SCHEMA).parquet(f"{step}/alerts").withColumn("step", F.lit(f"batch-{name}"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("step")
+         .parquet(table_path))
         merge_partitions(spark, state_path, spark.read.schema(ALERT_STATE_SCHEMA).parquet(f"{step}/state"),
                          ALERT_STATE_SCHEMA, "bucket", step, replace_by_key(["campaign_id"]))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        step = f"{batches}/{batch_id}"
+        if storage.exists(spark, f"{step}/_COMMITTED"):
+            return
+        landed = staged(f"{step}/landed", LANDED_SCHEMA, lambda: landed_amounts(
+            batch.select(*LANDED_SCHEMA.names).unionByName(held_after(batch_id - 1))))
+        newest = F.lit(landed.agg(F.max("loaded_at").cast("string")).first()[0]).cast("timestamp_ntz")
+        staged(f"{step}/held", LANDED_SCHEMA, lambda: landed.where(F.col("loaded_at") == newest))
+        judge(landed.where(F.col("loaded_at") < newest), str(batch_id))
+
     _run(stream.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
+    done = [int(name) for name in storage.list_names(spark, batches) if name.isdigit()]
+    if complete and done:
+        judge(held_after(max(done)), f"{max(done)}-end")
 
 
 def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Alerts written by stream_pacing_alerts: the latest of each campaign and threshold."""
-    full = T.StructType(ALERT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    names = [f.name for f in ALERT_SCHEMA.fields]
-    return (read_or_empty(spark, table_path, full).groupBy("campaign_id", "threshold_pct")
-            .agg(F.max_by(F.struct(*names), "batch_id").alias("alert")).select("alert.*"))
+    """Alerts written by stream_pacing_alerts, one per campaign and threshold."""
+    return read_or_empty(spark, table_path, ALERT_SCHEMA)
 
 
 # -- landed CSV files -------------------------------------------------------

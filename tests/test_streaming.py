@@ -135,6 +135,33 @@ def test_pacing_alerts_hold_the_whole_amount_of_a_landing_time_split_over_batche
     assert got == [(1, 80, second, 10500), (1, 100, second, 10500), (2, 80, first, 9000)]
 
 
+def test_a_credit_of_the_same_landing_time_prevents_an_alert(spark, tmp_path):
+    first, second = dt.datetime(2026, 5, 1, 4), dt.datetime(2026, 5, 2, 4, 15, 0, 5)
+    day = dt.date(2026, 4, 30)
+    # Campaign 1 (budget 100) would pass 80 % if its credit, in a batch of its own, came later.
+    batches = [[(day, 1, 5, 1, 0, 9000, first)], [(day, 1, 5, 1, 0, -3000, first)],
+               [(day, 1, 5, 1, 0, 2500, second), (day, 2, 5, 1, 0, None, second)]]
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    campaigns = spark.createDataFrame([(1, 100), (2, 100)], "campaign_id long, budget_gbp long")
+
+    def alerts():
+        return [(r.campaign_id, r.threshold_pct, r.crossed_at, int(r.cumulative_spend_gbp * 100))
+                for r in ss.read_alerts(spark, f"{work}/alerts").collect()]
+
+    for number, batch in enumerate(batches):
+        spend = spark.createDataFrame(
+            [(number, *row) for row in batch],
+            "part int, event_date date, campaign_id long, impressions long, clicks long, "
+            "conversions long, spend_pence long, loaded_at timestamp_ntz")
+        spend.coalesce(1).write.mode("append").partitionBy("part").parquet(landing)
+        ss.stream_pacing_alerts(spark, _stream(spark, landing, 1), campaigns, f"{work}/alerts", work,
+                                complete=False)
+        assert alerts() == []
+    for _ in range(2):
+        ss.stream_pacing_alerts(spark, _stream(spark, landing, 1), campaigns, f"{work}/alerts", work)
+        assert alerts() == [(1, 80, second, 8500)]
+
+
 def test_csv_ingest_equals_the_batch_load(spark, small_dir, tmp_path):
     lines = Feeds(spark, small_dir).file_lines
     landing = _land(lines.withColumn("landed_file", F.sha1("file_name")), str(tmp_path / "files"),
