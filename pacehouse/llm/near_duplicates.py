@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacehouse.llm.common import per_text, read_table, slices, stored, without_ids
@@ -166,8 +166,8 @@ def similar_links(members: DataFrame, texts: DataFrame, least: float) -> DataFra
     """Links (id, centre) that join similar texts among the (band, key, id, fame) `members`.
 
     In each bucket all members are first compared with one centre, the member of most fame,
-    which joins most of them. Members of other classes than the centre's are then compared
-    with the whole bucket, so every similar pair that shares a bucket ends up in one class.
+    which joins most of them. Where the other members are of several classes, they are then joined
+    on their rare shingles, so every similar pair that shares a bucket ends up in one class.
     """
     centres = stored(centres_of(members), "centres")
     around = members.join(centres, ["band", "key"]).where(F.col("id") != F.col("centre"))
@@ -175,36 +175,55 @@ def similar_links(members: DataFrame, texts: DataFrame, least: float) -> DataFra
 
     classed = stored(members.join(components(first), "id", "left").withColumn(
         "class", F.coalesce("class", "id")), "classed")
-    main = classed.join(centres, ["band", "key"]).where(F.col("id") == F.col("centre")).select(
-        "band", "key", "centre", F.col("class").alias("main"))
-    rest = classed.join(main, ["band", "key"]).where(F.col("id") != F.col("centre")).select(
-        "band", "key", "id", "class", (F.col("class") != F.col("main")).alias("apart"))
-    return first.union(stored(links_between_classes(rest, texts, least), "similar"))
+    rest = classed.join(centres, ["band", "key"]).where(F.col("id") != F.col("centre"))
+    mixed = rest.groupBy("band", "key").agg(
+        F.min("class").alias("one"), F.max("class").alias("other")).where("one != other")
+    apart = rest.join(mixed, ["band", "key"], "left_semi").select("id", "class").distinct()
+    return first.union(stored(links_between_classes(apart, texts, least), "similar"))
 
 
-def bag_hashes(text: str) -> bytes:
+def bag_hashes(text: str) -> np.ndarray:
     """The multiset of shingles as 64-bit numbers, with one of its own for each repeat."""
     seen: Counter = Counter()
     hashes = []
     for shingle in shingles(text):
         hashes.append(xxhash.xxh3_64_intdigest(shingle, seen[shingle]))
         seen[shingle] += 1
-    return np.array(hashes, np.uint64).tobytes()
+    return np.array(hashes, np.uint64).view(np.int64)
+
 
+def meeting_places(bags: DataFrame, least: float) -> DataFrame:
+    """Rows (shingle, id, class, short) of which any two similar texts share a shingle.
 
-def joining_pairs(bags: list[bytes], classes: list, apart: list[bool],
+    Similar texts share at least `least` of each one's shingles. The rarest shingle that they
+    share thus has that many of each text's shingles from the commonest on up to itself, and
+    all commoner ones can be left out. In the shorter text of the two the share is at least
+    2 * least / (1 + least), and `short` marks the shingles that are rare enough for that.
+    """
+    held = bags.select("id", "class", F.size("bag").alias("size"),
+                       F.explode("bag").alias("shingle"))
+    uses = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    from_commonest = Window.partitionBy("id").orderBy(F.desc("uses"), "shingle")
+    # The small addend keeps shares that are exactly as large from being rounded down.
+    share = (F.row_number().over(from_commonest) + 1e-6) / F.col("size")
+    return held.join(uses, "shingle").withColumn("share", share).where(
+        F.col("share") >= least).select(
+        "shingle", "id", "class", (F.col("share") >= 2 * least / (1 + least)).alias("short"))
+
+
+def joining_pairs(bags: list[np.ndarray], classes: list, short: list[bool],
                   least: float) -> Iterator[tuple[int, int]]:
     """Positions of similar texts that join different classes, one pair for each two joined.
 
-    Texts that are `apart` are compared with all others.
+    Texts that are `short` are compared with all others.
     """
-    sizes = np.array([len(bag) // 8 for bag in bags])
+    sizes = np.array([len(bag) for bag in bags])
     starts = np.cumsum(sizes) - sizes
-    elements = np.unique(np.frombuffer(b"".join(bags), np.uint64), return_inverse=True)[1]
+    elements = np.unique(np.concatenate(bags), return_inverse=True)[1]
     codes = {name: code for code, name in enumerate(dict.fromkeys(classes))}
     joined = np.array([codes[name] for name in classes])
     held = np.zeros(len(elements), bool)
-    for one in np.flatnonzero(apart).tolist():
+    for one in np.flatnonzero(short).tolist():
         own = elements[starts[one]:starts[one] + sizes[one]]
         held[own] = True
         both = np.add.reduceat(held[elements], starts, dtype=np.int64)
@@ -216,45 +235,50 @@ def joining_pairs(bags: list[bytes], classes: list, apart: list[bool],
         joined[np.isin(joined, found)] = joined[one]
 
 
-def links_between_classes(rest: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links between similar (band, key, id, class, apart) members of different classes.
+def links_between_classes(apart: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between similar texts of different classes among the (id, class) rows.
 
-    Large buckets are cut into blocks of bounded size: each piece of the members that are apart
-    meets each piece of all members.
+    Texts meet at the rare shingles that they share. Shingles held by the very same texts count
+    once. Where many texts meet, they are cut into blocks of bounded size: each piece of the
+    short ones meets each piece of all.
     """
     def pieces(there: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(there) / BLOCK_TEXTS),
                           F.ceil(F.sum(F.when(there, F.col("bytes"))) / BLOCK_BYTES))
 
-    sizes = texts.select("id", F.octet_length("text").alias("bytes"))
-    mixed = rest.join(sizes, "id").groupBy("band", "key").agg(
-        pieces(F.col("apart")).alias("lefts"), pieces(F.lit(True)).alias("rights"),
-        F.min("class").alias("one"), F.max("class").alias("other")).where("one != other")
-    cut = stored(rest.join(mixed.drop("one", "other"), ["band", "key"]), "mixed-buckets")
     kind = texts.schema["id"].dataType.simpleString()
-    bags = stored(per_text(texts.join(cut, "id", "left_semi").select("id", "text"),
+    bags = stored(per_text(texts.join(apart, "id", "left_semi").select("id", "text"),
                            lambda key, text: [(key, bag_hashes(text))],
-                           f"id {kind}, bag binary"), "bags")
+                           f"id {kind}, bag array<long>").join(apart, "id"), "bags")
+    places = stored(meeting_places(bags, least), "meeting-places")
+    sizes = bags.select("id", (8 * F.size("bag")).alias("bytes"))
+    meetings = places.join(sizes, "id").groupBy("shingle").agg(
+        F.min("class").alias("one"), F.max("class").alias("other"),
+        F.bit_xor(F.xxhash64("id", "short")).alias("holders"),
+        pieces(F.col("short")).alias("lefts"), pieces(F.lit(True)).alias("rights")).where(
+        "one != other and lefts > 0").groupBy("holders", "lefts", "rights").agg(
+        F.min("shingle").alias("shingle"))
+    cut = stored(places.join(meetings.drop("holders"), "shingle"), "meetings")
 
     own, every = F.xxhash64("id"), "explode(sequence(0L, {} - 1))"
-    left = cut.where("apart").select(
-        "band", "key", "id", "class", "apart", F.pmod(own, "lefts").alias("left"),
+    left = cut.where("short").select(
+        "shingle", "id", "class", "short", F.pmod(own, "lefts").alias("left"),
         F.expr(every.format("rights")).alias("right"))
-    # In a bucket of one block, the members that are apart are there already.
-    right = cut.where("not apart or lefts * rights > 1").select(
-        "band", "key", "id", "class", F.lit(False).alias("apart"),
+    # Where all texts fit one block, the short ones are there already.
+    right = cut.where("not short or lefts * rights > 1").select(
+        "shingle", "id", "class", F.lit(False).alias("short"),
         F.expr(every.format("lefts")).alias("left"), F.pmod(own, "rights").alias("right"))
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, classes, apart, found = (block[name].to_pylist()
-                                      for name in ("id", "class", "apart", "bag"))
-        pairs = list(joining_pairs(found, classes, apart, least))
+        ids, classes, short = (block[name].to_pylist() for name in ("id", "class", "short"))
+        found = [bag.values.to_numpy() for bag in block["bag"]]
+        pairs = list(joining_pairs(found, classes, short, least))
         return pa.table({"id": pa.array([ids[one] for one, _ in pairs], block["id"].type),
                          "centre": pa.array([ids[other] for _, other in pairs],
                                             block["id"].type)})
 
-    return left.union(right).join(bags, "id").groupBy("band", "key", "left", "right").applyInArrow(
-        compare, f"id {kind}, centre {kind}").distinct()
+    return left.union(right).join(bags.select("id", "bag"), "id").groupBy(
+        "shingle", "left", "right").applyInArrow(compare, f"id {kind}, centre {kind}").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY,

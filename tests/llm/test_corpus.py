@@ -134,6 +134,54 @@ def test_every_similar_pair_of_a_bucket_is_linked(spark, monkeypatch, block):
     assert {frozenset(link) for link in links} == {frozenset(p) for p in ((2, 5), (3, 6), (4, 7))}
 
 
+def test_large_family_just_below_the_threshold(spark):
+    """Of 400 filled-in forms 0.78 similar, the few closer ones are linked, without all pairs."""
+    rng = random.Random(11)
+    base = words(21, 400)
+    texts = []
+    for n in range(400):
+        # Every tenth text repeats the one before it but for one word.
+        copy = texts[-1].split() if n % 10 == 9 else list(base)
+        for at in rng.sample(range(20, 400, 40), 1 if n % 10 == 9 else 10):
+            copy[at] = f"own{n}at{at}"
+        texts.append(" ".join(copy))
+    bags = [set(near_duplicates.bag_hashes(text).tolist()) for text in texts]
+    alike = {(a, b) for b in range(400) for a in range(b)
+             if len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])}
+    assert 40 <= len(alike) < 400
+    assert np.median([len(bags[0] & bag) / len(bags[0] | bag) for bag in bags]) > 0.7
+
+    rows = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    apart = rows.select("id", F.col("id").alias("class"))
+    links = near_duplicates.links_between_classes(apart, rows, 0.8).collect()
+    assert {tuple(sorted(link)) for link in links} == alike
+
+    held = spark.createDataFrame([(n, n, sorted(bag)) for n, bag in enumerate(bags)],
+                                 "id long, class long, bag array<long>")
+    places = near_duplicates.meeting_places(held, 0.8).groupBy("shingle").agg(
+        (F.count_if("short") * F.count(F.lit(1))).alias("compared"))
+    assert places.agg(F.sum("compared")).first()[0] < 400 * 400 / 10
+
+
+def test_similar_texts_of_any_lengths_meet_at_a_rare_shingle(spark):
+    rng = random.Random(3)
+    bags = []
+    for _ in range(60):
+        bag = rng.sample(range(1000), rng.randint(1, 40))
+        bags += [bag, bag[:max(1, round(len(bag) * rng.uniform(0.75, 1)))],
+                 bag + rng.sample(range(1000, 2000), rng.randint(0, len(bag) // 3))]
+    rows = [(n, n, bag) for n, bag in enumerate(bags)]
+    meeting = {}
+    for row in near_duplicates.meeting_places(
+            spark.createDataFrame(rows, "id long, class long, bag array<long>"), 0.8).collect():
+        meeting.setdefault(row["shingle"], []).append((row["id"], row["short"]))
+    met = {frozenset((a, b)) for group in meeting.values()
+           for a, short in group if short for b, _ in group if a != b}
+    alike = {frozenset((a, b)) for b in range(len(bags)) for a in range(b)
+             if len({*bags[a]} & {*bags[b]}) >= 0.8 * len({*bags[a]} | {*bags[b]})}
+    assert len(alike) > 60 and alike <= met
+
+
 def test_no_documents(spark, empty):
     items = spark.createDataFrame([(1, " ".join(words(1, 20)))], "item_id long, text string")
     assert near_duplicates.near_duplicate_classes(empty).isEmpty()
