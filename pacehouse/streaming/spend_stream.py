@@ -50,10 +50,16 @@ def read_spend_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
             .parquet(landing_dir))
 
 
-def read_file_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of landed spend CSV files; each Parquet file holds one complete CSV file."""
-    return (spark.readStream.schema(FILE_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def read_file_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
+                           bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """Lines of landed spend CSV files; each Parquet file holds one complete CSV file.
+
+    A micro-batch takes the files that wait, up to `bytes_per_batch`, so that many small files
+    don't cost a load each. With `files_per_batch` it takes that many files instead.
+    """
+    limit = (("maxFilesPerTrigger", files_per_batch) if files_per_batch
+             else ("maxBytesPerTrigger", bytes_per_batch))
+    return spark.readStream.schema(FILE_LINES_SCHEMA).option(*limit).parquet(landing_dir)
 
 
 def _run(query_builder, checkpoint: str) -> None:

@@ -175,6 +175,21 @@ def test_csv_ingest_equals_the_batch_load(spark, small_dir, tmp_path):
     assert _rows(loader.quarantined()) == _rows(quarantine)
 
 
+def test_waiting_csv_files_are_loaded_together(spark, tmp_path):
+    header = "event_date,campaign_id,impressions,clicks,conversions,spend_pence,loaded_at"
+    lines = spark.createDataFrame(
+        [(f"{n}.csv", *line) for n in range(12)
+         for line in ((1, header), (2, f"2026-01-02,{n},10,1,0,250,2026-01-03 04:15:00"))],
+        "file_name string, line_no long, line string")
+    landing = _land(lines.withColumn("landed_file", F.col("file_name")), str(tmp_path / "files"),
+                    "landed_file")
+    loader = SpendFileLoader(spark, str(tmp_path / "store"))
+    stream = ss.read_file_lines_stream(spark, landing).select("file_name", "line_no", "line")
+    ss.stream_csv_ingest(spark, stream, loader, str(tmp_path / "work"))
+    assert sorted(r["campaign_id"] for r in loader.loaded().collect()) == list(range(12))
+    assert len(loader.loads()) == 1
+
+
 def test_upsert_resumes_from_its_checkpoint_when_more_files_land(spark, feed, tmp_path):
     spend, campaigns, _ = feed
     day = F.coalesce(F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"), F.lit("0000-00-00"))
