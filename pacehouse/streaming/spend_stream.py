@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pacehouse.functions.columns import MONEY, pence_to_pounds
-from pacehouse.operators.fact import FACT_COLUMNS, FACT_SCHEMA, fct_ad_performance
+from pacehouse.operators.fact import BASE_SCHEMA, KEY_COLUMNS, fct_ad_performance, with_derived
 from pacehouse.operators.staging import stg_ad_spend, stg_campaigns
 from pacehouse.sources import storage
 from pacehouse.sources.feeds import FILE_LINES_SCHEMA, SPEND_COLUMNS, SPEND_SCHEMA, publish_table
@@ -71,17 +71,21 @@ def _run(query_builder, checkpoint: str) -> None:
 
 # -- fact upsert ----------------------------------------------------------
 
-def keep_latest(existing: DataFrame, updates: DataFrame, key: str = "ad_spend_key") -> DataFrame:
-    """Per key, the rows with the greatest loaded_at (NULL earliest); ties all stay.
+def keep_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per campaign and day, the rows with the greatest loaded_at (NULL earliest); ties all stay.
 
     The rule is associative, so the result does not depend on how rows are
     split into batches. The per-key maximum is a grouped aggregate joined back,
     which spreads a busy key over many tasks.
     """
-    rows = existing.unionByName(updates).withColumn(
-        "_ts", F.coalesce(F.col("loaded_at"), F.to_timestamp_ntz(F.lit(EARLIEST))))
-    latest = rows.groupBy(key).agg(F.max("_ts").alias("_latest"))
-    return rows.join(latest, key).where(F.col("_ts") == F.col("_latest")).drop("_ts", "_latest")
+    # A missing date is a day of its own.
+    day = F.coalesce(F.unix_date("event_date"), F.lit(-2 ** 31))
+    landed = F.coalesce(F.col("loaded_at"), F.to_timestamp_ntz(F.lit(EARLIEST)))
+    rows = existing.unionByName(updates)
+    latest = rows.groupBy(day.alias("_day"), F.col("campaign_key").alias("_campaign")).agg(
+        F.max(landed).alias("_latest"))
+    same_key = (day == F.col("_day")) & (F.col("campaign_key") == F.col("_campaign"))
+    return rows.join(latest, same_key).where(landed == F.col("_latest")).select(*existing.columns)
 
 
 def stream_fact_upsert(spark: SparkSession, stream: DataFrame, raw_campaigns: DataFrame,
@@ -90,9 +94,9 @@ def stream_fact_upsert(spark: SparkSession, stream: DataFrame, raw_campaigns: Da
     campaigns = stg_campaigns(raw_campaigns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fact = fct_ad_performance(stg_ad_spend(batch), campaigns).select(*FACT_COLUMNS)
-        merge_partitions(spark, table_path, fact, FACT_SCHEMA, "event_date",
-                         f"{work_dir}/batches/{batch_id}", keep_latest)
+        merge_partitions(spark, table_path, fct_ad_performance(stg_ad_spend(batch), campaigns),
+                         BASE_SCHEMA, "event_date", f"{work_dir}/batches/{batch_id}", keep_latest,
+                         with_derived)
 
     _run(stream.writeStream.foreachBatch(upsert), f"{work_dir}/checkpoint")
 

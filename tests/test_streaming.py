@@ -190,6 +190,14 @@ def test_waiting_csv_files_are_loaded_together(spark, tmp_path):
     assert len(loader.loads()) == 1
 
 
+def test_upsert_stages_rows_without_their_hashed_keys(spark, feed, tmp_path):
+    _, campaigns, landing = feed
+    work = str(tmp_path / "work")
+    ss.stream_fact_upsert(spark, _stream(spark, landing, 100), campaigns, f"{work}/fact", work)
+    assert "ad_spend_key" not in spark.read.parquet(f"{work}/batches/0/merged").columns
+    assert spark.read.parquet(f"{work}/fact").where("ad_spend_key is null").isEmpty()
+
+
 def test_upsert_resumes_from_its_checkpoint_when_more_files_land(spark, feed, tmp_path):
     spend, campaigns, _ = feed
     day = F.coalesce(F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"), F.lit("0000-00-00"))
