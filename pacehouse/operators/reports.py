@@ -234,10 +234,14 @@ def delivery_gaps(fact: DataFrame, campaign_dim: DataFrame, start: str = "2026-0
 
 
 def spend_outside_flight(fact: DataFrame, campaign_dim: DataFrame) -> DataFrame:
-    """Fact rows dated before the flight starts or after it ends, with the distance in days."""
-    d = campaign_dim.select("campaign_key", "start_date", "end_date")
-    j = (fact.where(F.col("event_date").isNotNull())
-         .join(d.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()), "campaign_key"))
+    """Fact rows dated before the flight starts or after it ends, with the distance in days.
+
+    Campaigns are few beside fact rows: a task holds its share of them and lets the rows pass,
+    instead of sorting these.
+    """
+    d = campaign_dim.select("campaign_key", "start_date", "end_date").where(
+        F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    j = fact.where(F.col("event_date").isNotNull()).join(d.hint("shuffle_hash"), "campaign_key")
     outside = j.where((F.col("event_date") < F.col("start_date")) | (F.col("event_date") > F.col("end_date")))
     days = F.when(F.col("event_date") < F.col("start_date"), F.datediff("start_date", "event_date")) \
         .otherwise(F.datediff("event_date", "end_date"))

@@ -47,3 +47,16 @@ def test_stored_fact_reads_prune_partitions(spark, small_dir, work_dir):
     store.full_refresh(Models(spark, small_dir).fact)
     plan = _plan(store.read().where(F.col("event_date") >= F.lit(dt.date(2026, 12, 1))))
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_reports_do_not_sort_the_fact_to_join_campaigns(spark, small_dir, monkeypatch):
+    m = Models(spark, small_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # The campaign to channel list is broadcast, the campaign dimension is not.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+        for report in (reports.spend_outside_flight, reports.late_landing_by_platform):
+            plan = _plan(report(m.fact, m.campaign_dim))
+            assert "ShuffledHashJoin" in plan and "SortMergeJoin [campaign_key" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
