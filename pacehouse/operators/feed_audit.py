@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacehouse.functions.columns import exact_round, pounds_to_pence
+from pacehouse.functions.columns import exact_round, pence_to_pounds, pounds_to_pence
 from pacehouse.sources.feeds import SPEND_COLUMNS
 
 MEASURES = ["impressions", "clicks", "conversions", "spend_pence"]
@@ -73,29 +73,33 @@ def landing_volume_by_day(raw_spend: DataFrame, late_after_days: int = 3) -> Dat
 def restatement_impact(fact: DataFrame) -> DataFrame:
     """Per campaign and month: spend as first delivered against spend as last delivered.
 
-    For each campaign-day (spend key) the first delivery is the row with its earliest
+    For each campaign-day the first delivery is the row with its earliest
     loaded_at and the last delivery the row with its latest; exact repeats count once.
     Where several different rows landed at one instant, the day is made of separate rows
     and not of restatements. Such days are left out of the comparison and totalled in
     `separate_days` and `separate_spend_gbp`, so no spend disappears.
     """
     rows = (fact.where(F.col("event_date").isNotNull() & F.col("loaded_at").isNotNull())
-            .select("ad_spend_key", "campaign_key", "event_date", "impressions", "clicks", "conversions",
-                    "spend_gbp", "loaded_at").distinct())
-    landings = rows.groupBy("ad_spend_key", "campaign_key", "event_date", "loaded_at").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("spend_gbp").alias("_spend"))
-    per_key = landings.groupBy("ad_spend_key", "campaign_key", "event_date").agg(
+            .select("campaign_key", "event_date", "impressions", "clicks", "conversions",
+                    pounds_to_pence("spend_gbp").alias("_pence"), "loaded_at").distinct())
+    # Once repeats are gone, a campaign's month is small. The groupings below all lie within one,
+    # so the rows move once for the three of them.
+    month = ["campaign_key", "month_start"]
+    landings = rows.repartition("campaign_key", F.trunc("event_date", "month")).withColumn(
+        "month_start", F.trunc("event_date", "month")).groupBy(*month, "event_date", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_pence").alias("_spend"))
+    per_key = landings.groupBy(*month, "event_date").agg(
         (F.max("_rows") > 1).alias("_separate"), F.sum("_spend").alias("_all"),
         F.min_by("_spend", "loaded_at").alias("_first"), F.max_by("_spend", "loaded_at").alias("_last"))
     compared = ~F.col("_separate")
     changed = compared & ~F.col("_first").eqNullSafe(F.col("_last"))
-    return (per_key.groupBy("campaign_key", F.trunc("event_date", "month").alias("month_start"))
+    return (per_key.groupBy(*month)
             .agg(F.count(F.lit(1)).alias("campaign_days"),
                  F.count_if(changed).alias("restated_days"),
-                 F.sum(F.when(compared, F.col("_first"))).cast("decimal(18,2)").alias("first_spend_gbp"),
-                 F.sum(F.when(compared, F.col("_last"))).cast("decimal(18,2)").alias("last_spend_gbp"),
+                 pence_to_pounds(F.sum(F.when(compared, F.col("_first")))).alias("first_spend_gbp"),
+                 pence_to_pounds(F.sum(F.when(compared, F.col("_last")))).alias("last_spend_gbp"),
                  F.count_if("_separate").alias("separate_days"),
-                 F.sum(F.when(F.col("_separate"), F.col("_all"))).cast("decimal(18,2)")
+                 pence_to_pounds(F.sum(F.when(F.col("_separate"), F.col("_all"))))
                  .alias("separate_spend_gbp"))
             .withColumn("change_gbp", (F.col("last_spend_gbp") - F.col("first_spend_gbp"))
                         .cast("decimal(18,2)")))
