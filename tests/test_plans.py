@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.operators import reports
 from pacehouse.operators.feed_audit import restatement_impact
+from pacehouse.operators.incremental import lookback_loss
 from pacehouse.plans.checks import CheckedTables, warehouse_checks
 from pacehouse.operators.quality import quality_report
 from pacehouse.plans.fact_store import FactStore
@@ -65,4 +66,5 @@ def test_reports_do_not_sort_the_fact_to_join_campaigns(spark, small_dir, monkey
 
 def test_audits_group_by_campaign_and_day_instead_of_their_hash(spark, small_dir):
     fact = Models(spark, small_dir).fact
-    assert "md5" not in _plan(restatement_impact(fact))
+    for df in (restatement_impact(fact), lookback_loss(fact, [0, 3])):
+        assert "md5" not in _plan(df)
