@@ -350,10 +350,11 @@ def late_landing_by_platform(fact: DataFrame, campaign_dim: DataFrame, late_afte
 
     The platform is the campaign's channel's (NULL when the channel is unknown,
     a group of its own). late_share_pct = 100 * late rows / rows, two decimals,
-    rounded exactly. Rows without an event date or a landing time are left out.
+    rounded exactly. Rows without an event date or a landing time are left out. Tasks hold their
+    share of the campaigns and don't sort the fact rows.
     """
     rows = fact.where(F.col("event_date").isNotNull() & F.col("load_lag_days").isNotNull()).join(
-        campaign_dim.select("campaign_key", "platform"), "campaign_key", "left")
+        campaign_dim.select("campaign_key", "platform").hint("shuffle_hash"), "campaign_key", "left")
     per_month = rows.groupBy("platform", month_start("event_date").alias("month_start")).agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_if(F.col("load_lag_days") > late_after_days).alias("late_rows"),
