@@ -9,6 +9,7 @@ from pacehouse.functions.columns import (
     MONEY,
     exact_round,
     month_start,
+    pence_to_pounds,
     pounds_to_pence,
 )
 from pacehouse.operators.ordering import rank_within_group
@@ -143,9 +144,11 @@ def daily_campaign_spend(fact: DataFrame) -> DataFrame:
     Per-campaign windows run over this daily grain, which has at most one row
     per calendar day, so a campaign with many rows per day stays small.
     """
+    # Sums of whole pence take half the memory of decimal ones.
     return (fact.where(F.col("event_date").isNotNull())
             .groupBy("campaign_key", "event_date")
-            .agg(F.sum("spend_gbp").alias("day_spend"), F.count(F.lit(1)).alias("day_rows")))
+            .agg(F.sum(pounds_to_pence("spend_gbp")).alias("_pence"), F.count(F.lit(1)).alias("day_rows"))
+            .select("campaign_key", "event_date", pence_to_pounds("_pence").alias("day_spend"), "day_rows"))
 
 
 def cumulative_pacing_curve(fact: DataFrame, campaign_dim: DataFrame) -> DataFrame:

@@ -68,3 +68,8 @@ def test_audits_group_by_campaign_and_day_instead_of_their_hash(spark, small_dir
     fact = Models(spark, small_dir).fact
     for df in (restatement_impact(fact), lookback_loss(fact, [0, 3])):
         assert "md5" not in _plan(df)
+
+
+def test_daily_spend_is_summed_in_pence(spark, small_dir):
+    assert "decimal(28,2)" not in reports.daily_campaign_spend(
+        Models(spark, small_dir).fact)._jdf.queryExecution().toString()
