@@ -142,6 +142,31 @@ def keyed_checks(df: DataFrame, key: str, unique_name: str, conditions: dict[str
     return _long_form(totals, [unique_name, *conditions])
 
 
+def hashed_key_checks(df: DataFrame, key: str, parts: tuple[str, str], unique_name: str,
+                      conditions: dict[str, Column], parents: tuple[tuple, ...],
+                      group_conditions: dict[str, Column], tasks: int) -> DataFrame:
+    """`keyed_checks` for a table with about a row per key, where `key` is a hash of `parts`.
+
+    Rows are grouped by the parts, which take a fraction of the hash's room. They are dealt to
+    `tasks` tasks by the second part before they are grouped, so a task holds as many groups
+    however large the table is. `group_conditions` follow from the parts and from the flags of
+    `parents` (arguments of `with_parent_flag` after the child), attached once per group.
+    """
+    flags = {f"_c{i + 1}": F.coalesce(c, F.lit(False)) for i, c in enumerate(conditions.values())}
+    rows = df.select(*parts, F.col(key).isNotNull().alias("_keyed"),
+                     *[c.alias(a) for a, c in flags.items()]).repartition(tasks, parts[1])
+    groups = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("_rows"), F.count_if("_keyed").alias("_keys"),
+                                      *[F.count_if(a).alias(a) for a in flags])
+    for parent in parents:
+        groups = with_parent_flag(groups, *parent)
+    sums = {a: F.sum(a) for a in flags} | {
+        f"_c{i + 1}": F.sum(F.when(c, F.col("_rows")))
+        for i, c in enumerate(group_conditions.values(), len(flags))}
+    totals = groups.agg(F.count_if(F.col("_keys") > 1).alias("_c0"),
+                        *[F.coalesce(s, F.lit(0)).alias(a) for a, s in sums.items()])
+    return _long_form(totals, [unique_name, *conditions, *group_conditions])
+
+
 def distinct_outside(column: str, values: list[str]) -> Column:
     """Aggregate: number of distinct non-NULL values of `column` outside `values`."""
     c = F.col(column)

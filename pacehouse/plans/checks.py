@@ -13,6 +13,7 @@ from pacehouse.plans.sql_text import pence_to_gbp_sql, with_models
 from pacehouse.plans.warehouse import Models
 
 FRESHNESS_AS_OF = "2027-01-05 00:00:00"
+SPEND_ROWS_PER_TASK = 500_000
 
 
 @dataclass
@@ -90,29 +91,35 @@ def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
     parts.append(q.counted_checks(t.date_dim, dict([_not_null("date_dimension", "date_key")])))
 
     # Spend: the raw feed and its staged rows are one to one, so one pass counts both.
-    spend = q.with_parent_flag(t.staged_spend, "campaign_id", t.staged_campaigns, "campaign_id",
-                               "_no_campaign")
-    parts.append(q.keyed_checks(spend, "ad_spend_key", "unique:staged_ad_spend.ad_spend_key", dict([
-        ("not_null:ad_spend_daily.event_date", F.col("event_date").isNull()),
-        ("not_null:ad_spend_daily.campaign_id", F.col("campaign_id").isNull()),
-        _not_null("staged_ad_spend", "ad_spend_key"), _not_null("staged_ad_spend", "campaign_id"),
-        _not_null("staged_ad_spend", "spend_gbp"),
-        ("relationships:staged_ad_spend.campaign_id", F.col("_no_campaign"))])))
-
-    # The fact: keys, relationships and the business rules in one pass.
-    fact = q.with_parent_flag(t.fact, "campaign_key", t.campaign_dim, "campaign_key", "_no_campaign")
-    fact = q.with_parent_flag(fact, "date_key", t.date_dim, "date_key", "_no_date")
+    tasks = 1 + t.raw_spend.count() // SPEND_ROWS_PER_TASK
+    parts.append(q.hashed_key_checks(
+        t.staged_spend, "ad_spend_key", ("event_date", "campaign_id"),
+        "unique:staged_ad_spend.ad_spend_key",
+        dict([_not_null("staged_ad_spend", "ad_spend_key"), _not_null("staged_ad_spend", "spend_gbp")]),
+        parents=(("campaign_id", t.staged_campaigns, "campaign_id", "_no_campaign"),),
+        group_conditions=dict([
+            _not_null("ad_spend_daily", "event_date"), _not_null("ad_spend_daily", "campaign_id"),
+            _not_null("staged_ad_spend", "campaign_id"),
+            ("relationships:staged_ad_spend.campaign_id", F.col("_no_campaign"))]), tasks=tasks))
+
+    # The fact: keys, relationships and the business rules in one pass. date_key stands for the date.
     negative = None
     for m in ("impressions", "clicks", "conversions", "spend_gbp"):
         c = F.coalesce(F.col(m) < 0, F.lit(False))
         negative = c if negative is None else negative | c
-    parts.append(q.keyed_checks(fact, "ad_spend_key", "unique:ad_performance_fact.ad_spend_key", dict([
-        _not_null("ad_performance_fact", "ad_spend_key"), _not_null("ad_performance_fact", "campaign_key"),
-        _not_null("ad_performance_fact", "spend_gbp"),
-        ("relationships:ad_performance_fact.campaign_key", F.col("_no_campaign")),
-        ("relationships:ad_performance_fact.date_key", F.col("_no_date")),
-        ("check_clicks_within_impressions", F.col("clicks") > F.col("impressions")),
-        ("check_non_negative_metrics", negative)])))
+    parts.append(q.hashed_key_checks(
+        t.fact, "ad_spend_key", ("date_key", "campaign_key"),
+        "unique:ad_performance_fact.ad_spend_key",
+        dict([_not_null("ad_performance_fact", "ad_spend_key"),
+              _not_null("ad_performance_fact", "spend_gbp"),
+              ("check_clicks_within_impressions", F.col("clicks") > F.col("impressions")),
+              ("check_non_negative_metrics", negative)]),
+        parents=(("campaign_key", t.campaign_dim, "campaign_key", "_no_campaign"),
+                 ("date_key", t.date_dim, "date_key", "_no_date")),
+        group_conditions=dict([
+            _not_null("ad_performance_fact", "campaign_key"),
+            ("relationships:ad_performance_fact.campaign_key", F.col("_no_campaign")),
+            ("relationships:ad_performance_fact.date_key", F.col("_no_date"))]), tasks=tasks))
 
     parts.append(q.keyed_checks(t.mart, "campaign_key", "unique:campaign_pacing_mart.campaign_key", dict([
         _not_null("campaign_pacing_mart", "campaign_key"),

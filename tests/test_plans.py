@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pacehouse.operators import reports
 from pacehouse.operators.feed_audit import restatement_impact
 from pacehouse.operators.incremental import lookback_loss
+from pacehouse.plans import checks
 from pacehouse.plans.checks import CheckedTables, warehouse_checks
 from pacehouse.operators.quality import quality_report
 from pacehouse.plans.fact_store import FactStore
@@ -31,6 +32,16 @@ def test_quality_report_reads_the_spend_feed_once_for_each_table_built_from_it(s
     assert len(scans) == 3  # the staged feed, the fact and the mart
 
 
+def test_spend_checks_take_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(checks, "SPEND_ROWS_PER_TASK", 1000)
+    m = Models(spark, small_dir)
+    tasks = 1 + m.feeds.spend.count() // 1000
+    plan = _plan(quality_report(warehouse_checks(CheckedTables.of(m))))
+    dealt = [line for line in plan.split("\n") if f", {tasks}), REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 2 and all("campaign_id" in line or "campaign_key" in line for line in dealt)
+    assert "hashpartitioning(ad_spend_key" not in plan
+
+
 def test_date_filter_is_pushed_to_the_spend_scan(spark, small_dir):
     m = Models(spark, small_dir)
     plan = _plan(m.fact.where(F.col("event_date") >= F.lit(dt.date(2026, 12, 1))))
