@@ -44,6 +44,17 @@ def _not_null(table: str, column: str) -> tuple[str, F.Column]:
     return f"not_null:{table}.{column}", F.col(column).isNull()
 
 
+def _spend_tasks(raw_spend: DataFrame) -> int:
+    """Number of tasks that count the spend rows.
+
+    A join moves the side with fewer tasks. With as many as a join takes, the grouped spend stays
+    in place and only the campaigns move.
+    """
+    tasks = 1 + raw_spend.count() // SPEND_ROWS_PER_TASK
+    joined = int(raw_spend.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks == 1 else max(tasks, joined)
+
+
 def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
     """The 38 data checks of the warehouse, as (check_name, failures) parts of one report.
 
@@ -91,7 +102,7 @@ def warehouse_checks(t: CheckedTables) -> list[DataFrame]:
     parts.append(q.counted_checks(t.date_dim, dict([_not_null("date_dimension", "date_key")])))
 
     # Spend: the raw feed and its staged rows are one to one, so one pass counts both.
-    tasks = 1 + t.raw_spend.count() // SPEND_ROWS_PER_TASK
+    tasks = _spend_tasks(t.raw_spend)
     parts.append(q.hashed_key_checks(
         t.staged_spend, "ad_spend_key", ("event_date", "campaign_id"),
         "unique:staged_ad_spend.ad_spend_key",

@@ -42,6 +42,20 @@ def test_spend_checks_take_more_tasks_for_more_rows(spark, small_dir, monkeypatc
     assert "hashpartitioning(ad_spend_key" not in plan
 
 
+def test_spend_checks_join_campaigns_without_moving_spend_again(spark, small_dir, monkeypatch):
+    m = Models(spark, small_dir)
+    monkeypatch.setattr(checks, "SPEND_ROWS_PER_TASK", m.feeds.spend.count() - 1)  # two tasks
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plans = [_plan(part) for part in warehouse_checks(CheckedTables.of(m))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    [plan] = [plan for plan in plans if "unique:staged_ad_spend.ad_spend_key" in plan]
+    moved = [line for line in plan.split("\n") if "hashpartitioning(campaign_id#" in line]
+    assert len(moved) == 1 and "REPARTITION_BY_NUM" in moved[0]
+
+
 def test_date_filter_is_pushed_to_the_spend_scan(spark, small_dir):
     m = Models(spark, small_dir)
     plan = _plan(m.fact.where(F.col("event_date") >= F.lit(dt.date(2026, 12, 1))))
