@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.columns import MONEY
 from pacehouse.operators.fact import FACT_COLUMNS
 from pacehouse.operators.incremental import daily_replay_rows
-from pacehouse.plans.fact_store import FactStore
+from pacehouse.plans.fact_store import FactStore, stage_by_day
 from pacehouse.plans.sql_text import FACT_COLUMNS_SQL, with_models
 from pacehouse.plans.loads import KEPT_BY_DAILY_LOADS_SQL, REPLAY_SQL
 from pacehouse.plans.warehouse import Models, store_and_read
@@ -43,12 +43,17 @@ def drifted_days(stored: DataFrame, feed: DataFrame) -> DataFrame:
         (spend("feed") - spend("stored")).cast(MONEY).alias("missing_spend_gbp"))
 
 
-def repair_drift(store: FactStore, feed: DataFrame, report_path: str) -> DataFrame:
-    """Replace the stored rows of drifted days by the feed's; returns the days found."""
+def repair_drift(store: FactStore, feed: DataFrame, report_path: str,
+                 by_day: bool = False) -> DataFrame:
+    """Replace the stored rows of drifted days by the feed's; returns the days found.
+
+    `by_day` tells that the feed was staged by day, so its rows needn't be dealt again.
+    """
     report = store_and_read(store.spark, drifted_days(store.read(), feed), report_path)
     days = [(row["event_date"], row["feed_rows"]) for row in report.collect()]  # one per day
     if days:
-        store.replace_days(feed, [day for day, _ in days], [day for day, rows in days if not rows])
+        store.replace_days(feed, [day for day, _ in days], [day for day, rows in days if not rows],
+                           by_day)
     return report
 
 
@@ -57,8 +62,9 @@ def fact_drift_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Models(spark, base_dir)
     root = new_run_dir(spark, "fact_drift_repair")
     store = FactStore(spark, root)
-    store.full_refresh(daily_replay_rows(m.fact, 3))
-    return repair_drift(store, m.fact, f"{root}/drifted_days")
+    feed = stage_by_day(spark, m.fact, f"{root}/feed")
+    store.full_refresh(daily_replay_rows(feed, 3), by_day=True)
+    return repair_drift(store, feed, f"{root}/drifted_days", by_day=True)
 
 
 FACT_DRIFT_REPAIR_SQL = with_models(f"""

@@ -5,8 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from pacehouse.plans import drift, fact_store
 from pacehouse.plans.drift import drifted_days, repair_drift
-from pacehouse.plans.fact_store import FactStore
+from pacehouse.plans.fact_store import FactStore, stage_by_day
 from pacehouse.plans.warehouse import Models
 
 
@@ -46,3 +47,29 @@ def test_only_drifted_days_are_replaced(spark, small_dir, work_dir):
 
     store.replace_days(feed, [days[5]])
     assert {name.split("/")[0] for name in files() ^ before} == {f"event_date={days[5]}"}
+
+
+def test_repair_joins_the_feed_to_its_campaigns_only_once(spark, small_dir, monkeypatch):
+    def repair(store, feed, *args, **options):
+        assert "media_campaigns" not in feed._jdf.queryExecution().executedPlan().toString()
+        report = repair_drift(store, feed, *args, **options)
+        fact = Models(spark, small_dir).fact
+        assert store.read().exceptAll(fact).isEmpty() and fact.exceptAll(store.read()).isEmpty()
+        return report
+
+    monkeypatch.setattr(drift, "repair_drift", repair)
+    assert not drift.fact_drift_repair(spark, small_dir).isEmpty()
+
+
+def test_a_feed_staged_by_day_keeps_undated_and_repeated_rows(spark, small_dir, work_dir, monkeypatch):
+    monkeypatch.setattr(fact_store, "STAGED_ROWS_PER_FILE", 3)
+    rows = Models(spark, small_dir).fact.where("event_date between '2026-03-01' and '2026-03-04'")
+    undated = fact_store.with_derived(rows.withColumn("event_date", F.lit(None).cast("date")))
+    feed = rows.unionByName(rows).unionByName(undated)
+    staged = stage_by_day(spark, feed, f"{work_dir}/feed")
+    store = FactStore(spark, work_dir)
+    store.full_refresh(rows)
+    report = repair_drift(store, staged, f"{work_dir}/report", by_day=True)
+    assert report.count() == 5
+    for stored in (staged, store.read()):
+        assert stored.exceptAll(feed).isEmpty() and feed.exceptAll(stored).isEmpty()
